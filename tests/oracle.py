@@ -1,0 +1,51 @@
+"""Compare a Spark DataFrame with the rows a DuckDB statement returns."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import os
+from collections import Counter
+
+import duckdb
+
+
+def duck_connect(source_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in sorted(glob.glob(os.path.join(source_dir, "*.parquet"))):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"create view {name} as select * from read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return ("ts", v.isoformat())
+    if isinstance(v, (decimal.Decimal, float)) and not isinstance(v, bool):
+        return ("num", round(float(v), 4))
+    if isinstance(v, int) and not isinstance(v, bool):
+        return ("num", round(float(v), 4))
+    return (type(v).__name__, v)
+
+
+def rows_of_spark(df) -> Counter:
+    return Counter(tuple(_norm(v) for v in r) for r in df.collect())
+
+
+def rows_of_duck(con, sql: str) -> Counter:
+    return Counter(tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall())
+
+
+def assert_same_rows(df, con, sql: str) -> None:
+    got = rows_of_spark(df)
+    want = rows_of_duck(con, sql)
+    missing = want - got
+    extra = got - want
+    assert not missing and not extra, (
+        f"{sum(missing.values())} rows missing, {sum(extra.values())} unexpected; "
+        f"e.g. missing {list(missing)[:3]} unexpected {list(extra)[:3]}"
+    )
