@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.functions import MONEY, date_key, semester, year_month, year_text
+from caudal.functions import MONEY, MONEY_SUM, date_key, semester, year_month, year_text
 
 FACT_COLUMNS = [
     "transaction_id",
@@ -115,8 +115,8 @@ def monthly_cashflow_total(monthly: DataFrame) -> DataFrame:
     """The monthly rollup summed over banks (``bank_scope = 'all_banks'``)."""
     return monthly.groupBy("year_month").agg(
         F.lit("all_banks").alias("bank_scope"),
-        F.sum("income_month").alias("income_month"),
-        F.sum("expense_month").alias("expense_month"),
+        F.sum("income_month").cast(MONEY_SUM).alias("income_month"),
+        F.sum("expense_month").cast(MONEY_SUM).alias("expense_month"),
         F.sum("movements_count").cast("long").alias("movements_count"),
         F.sum("internal_transfer_count").cast("long").alias("internal_transfer_count"),
     )

@@ -15,9 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.functions import parse_amount, parse_date
+from caudal.operators import cycles as cy
 from caudal.operators import marts
 from caudal.operators import normalize as nz
+from caudal.operators import quality as qa
+from caudal.operators import reports as rp
 from caudal.operators import transfers as tr
+from caudal.plans import layers as ly
 from caudal.plans.ledger import Layers, layers_from_bronze, silver_ledger
 from caudal.sources.bronze import BBVA, ITAU, SCOTIA, Bronze, read_bronze
 from caudal.sources.store import TableStore
@@ -161,15 +165,12 @@ def build_fact_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     return _build_gold(spark, source_dir, "fact_transactions", _layers(spark, source_dir).fact, marts.FACT_COLUMNS)
 
 
-DIM_DATE_COLUMNS = [
-    "date_key", "date_value", "year", "month", "day", "year_month", "quarter",
-    "month_of_semester", "semester", "year_semester", "is_weekend",
-]
-MONTHLY_COLUMNS = ["year_month", "bank_code", "income_month", "expense_month", "movements_count", "internal_transfer_count"]
-MONTHLY_TOTAL_COLUMNS = ["year_month", "bank_scope", "income_month", "expense_month", "movements_count", "internal_transfer_count"]
-QUARTERLY_COLUMNS = ["year", "quarter", "year_quarter", "bank_code", "income_quarter", "expense_quarter", "movements_count", "internal_transfer_count"]
-SEMESTER_COLUMNS = ["year", "semester", "year_semester", "bank_code", "income_semester", "expense_semester", "movements_count", "internal_transfer_count"]
-YEARLY_COLUMNS = ["year", "bank_code", "income_year", "expense_year", "movements_count", "internal_transfer_count"]
+DIM_DATE_COLUMNS = ly.DIM_DATE_COLUMNS
+MONTHLY_COLUMNS = ly.MONTHLY_COLUMNS
+MONTHLY_TOTAL_COLUMNS = ly.MONTHLY_TOTAL_COLUMNS
+QUARTERLY_COLUMNS = ly.QUARTERLY_COLUMNS
+SEMESTER_COLUMNS = ly.SEMESTER_COLUMNS
+YEARLY_COLUMNS = ly.YEARLY_COLUMNS
 
 
 def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -199,3 +200,168 @@ def build_semester_cashflow(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_yearly_cashflow(spark: SparkSession, source_dir: str) -> DataFrame:
     df = _build_gold(spark, source_dir, "agg_yearly_cashflow", _layers(spark, source_dir).yearly, YEARLY_COLUMNS)
     return df.orderBy("year", "bank_code")
+
+
+# ---------------------------------------------------------------- layers and tests
+
+def materialize_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild silver then gold as stored tables, test them, count them back."""
+    store = TableStore.for_source(spark, source_dir)
+    return ly.materialize_layers(spark, Bronze.read(spark, source_dir), store)
+
+
+def _stored_layers(spark: SparkSession, source_dir: str) -> tuple[TableStore, qa.BuiltTables]:
+    store = TableStore.for_source(spark, source_dir)
+    ly.write_silver(spark, Bronze.read(spark, source_dir), store)
+    ly.write_gold(spark, store)
+    return store, ly.built_tables(store)
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.check_not_null(_stored_layers(spark, source_dir)[1])
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.check_unique(_stored_layers(spark, source_dir)[1])
+
+
+def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.check_accepted_values(_stored_layers(spark, source_dir)[1])
+
+
+def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.check_relationships(_stored_layers(spark, source_dir)[1])
+
+
+def run_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.run_quality_suite(_stored_layers(spark, source_dir)[1])
+
+
+def rollup_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    store, t = _stored_layers(spark, source_dir)
+    return qa.rollup_consistency(
+        t.fact_transactions,
+        t.agg_monthly_cashflow,
+        store.read("gold", "agg_quarterly_cashflow"),
+        store.read("gold", "agg_semester_cashflow"),
+        store.read("gold", "agg_yearly_cashflow"),
+    )
+
+
+def reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, t = _stored_layers(spark, source_dir)
+    return qa.reconcile_layers(t.stg_movimientos, t.agg_monthly_cashflow)
+
+
+def audit_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, t = _stored_layers(spark, source_dir)
+    return qa.audit_flow(Bronze.read(spark, source_dir), t.stg_movimientos, t.fact_transactions, t.agg_monthly_cashflow)
+
+
+def bronze_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.bronze_totals(Bronze.read(spark, source_dir))
+
+
+def silver_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.silver_totals(_silver(spark, source_dir))
+
+
+def silver_totals_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.silver_totals_by_type(_silver(spark, source_dir))
+
+
+def parse_reject_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.parse_reject_counts(Bronze.read(spark, source_dir))
+
+
+# ---------------------------------------------------------------- reports
+
+def filter_scope(spark: SparkSession, source_dir: str) -> DataFrame:
+    """scotia expenses of June 2023."""
+    return rp.filter_scope(_silver(spark, source_dir), bank="scotia", month="2023-06", movement_type="expense")
+
+
+def monthly_imbalance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.monthly_imbalance(_silver(spark, source_dir))
+
+
+def focus_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.focus_month(rp.monthly_imbalance(_silver(spark, source_dir)), "2024-06")
+
+
+def trailing_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.trailing_summary(_layers(spark, source_dir).monthly_total)
+
+
+def trailing_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.trailing_detail(_layers(spark, source_dir).monthly_total)
+
+
+def income_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.income_summary(_layers(spark, source_dir).fact, "2023-06")
+
+
+def income_by_bank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.income_by_bank(_layers(spark, source_dir).fact, "2023-06")
+
+
+def top_income_descriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.top_income_descriptions(_layers(spark, source_dir).fact, "2023-06", 10)
+
+
+def approx_income_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.approx_income_summary(_layers(spark, source_dir).fact)
+
+
+# ---------------------------------------------------------------- investment cycles
+
+def exact_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cy.exact_cycles(_silver(spark, source_dir))
+
+
+def exact_cycles_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cy.exact_cycles_all(_silver(spark, source_dir))
+
+
+def term_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cy.term_cycles(_silver(spark, source_dir)).orderBy(*cy.OLDEST_PAIR_ORDER)
+
+
+def fee_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cy.fee_cycles(_silver(spark, source_dir)).orderBy(*cy.LATEST_PAIR_ORDER)
+
+
+def open_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cy.open_cycles(_silver(spark, source_dir))
+
+
+def investment_descriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cy.investment_descriptions(_silver(spark, source_dir))
+
+
+def description_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cy.description_profile(_silver(spark, source_dir))
+
+
+def investment_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cy.investment_activity(_silver(spark, source_dir))
+
+
+def cycle_monthly_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cy.cycle_monthly_impact(cy.term_cycles(_silver(spark, source_dir))).orderBy("month")
+
+
+def cycle_monthly_totals_once(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cy.cycle_monthly_totals_once(cy.term_cycles(_silver(spark, source_dir))).orderBy("month")
+
+
+def cycle_match_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cy.cycle_match_summary(_silver(spark, source_dir))
+
+
+def investment_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cy.investment_overview(_silver(spark, source_dir))
+
+
+def keyword_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cy.keyword_matches(_silver(spark, source_dir))
