@@ -145,16 +145,17 @@ def row_hashes(bronze: Bronze) -> DataFrame:
 # Which of several loads of one movement wins: the latest load, then the
 # greatest file name, then the smallest account, value date and balance
 # (NULL smallest). Rows still tied are identical in every column.
-LATEST_FIRST = [
-    F.col("ingested_at").desc_nulls_last(),
-    F.col("source_file").desc_nulls_last(),
-    F.col("account_id_raw").asc_nulls_first(),
-    F.col("value_date").asc_nulls_first(),
-    F.col("balance_amount").asc_nulls_first(),
-]
+def latest_first() -> list[Column]:
+    return [
+        F.col("ingested_at").desc_nulls_last(),
+        F.col("source_file").desc_nulls_last(),
+        F.col("account_id_raw").asc_nulls_first(),
+        F.col("value_date").asc_nulls_first(),
+        F.col("balance_amount").asc_nulls_first(),
+    ]
 
 
 def dedup_latest(df: DataFrame, key: str = "row_hash") -> DataFrame:
     """One row per ``key``: the most recently loaded one. Idempotent."""
-    w = Window.partitionBy(key).orderBy(*LATEST_FIRST)
+    w = Window.partitionBy(key).orderBy(*latest_first())
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")

@@ -15,11 +15,14 @@ from caudal.functions import is_blank, parse_amount, parse_date, parse_plain_num
 from caudal.operators.normalize import drop_balance_rows, drop_blank_rows
 from caudal.sources.bronze import Bronze
 
-ZERO = F.lit(0).cast("decimal(28,6)")
+
+
+def _zero() -> Column:
+    return F.lit(0).cast("decimal(28,6)")
 
 
 def _sum0(c: Column) -> Column:
-    return F.coalesce(F.sum(c), ZERO).cast("decimal(28,6)")
+    return F.coalesce(F.sum(c), _zero()).cast("decimal(28,6)")
 
 
 def _count(cond: Column | None = None) -> Column:
@@ -82,15 +85,15 @@ def reconcile_layers(ledger: DataFrame, monthly: DataFrame, tol: float = 0.01) -
     )
     j = silver.join(gold, ["bank_code", "year_month"], "full_outer")
     ok = (
-        (F.abs(F.coalesce("silver_expense", ZERO) - F.col("gold_expense")) < tol)
-        & (F.abs(F.coalesce("silver_income", ZERO) - F.col("gold_income")) < tol)
+        (F.abs(F.coalesce("silver_expense", _zero()) - F.col("gold_expense")) < tol)
+        & (F.abs(F.coalesce("silver_income", _zero()) - F.col("gold_income")) < tol)
         & (F.coalesce("silver_rows", F.lit(0)) == F.col("gold_rows"))
     )
     return j.select(
         "bank_code",
         "year_month",
-        F.coalesce("silver_expense", ZERO).alias("silver_expense"),
-        F.coalesce("silver_income", ZERO).alias("silver_income"),
+        F.coalesce("silver_expense", _zero()).alias("silver_expense"),
+        F.coalesce("silver_income", _zero()).alias("silver_income"),
         F.coalesce("silver_rows", F.lit(0)).cast("long").alias("silver_rows"),
         "gold_expense",
         "gold_income",

@@ -324,11 +324,11 @@ def exact_cycles_all(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def term_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cy.term_cycles(_silver(spark, source_dir)).orderBy(*cy.OLDEST_PAIR_ORDER)
+    return cy.term_cycles(_silver(spark, source_dir)).orderBy(*cy.oldest_pair_order())
 
 
 def fee_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cy.fee_cycles(_silver(spark, source_dir)).orderBy(*cy.LATEST_PAIR_ORDER)
+    return cy.fee_cycles(_silver(spark, source_dir)).orderBy(*cy.latest_pair_order())
 
 
 def open_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
