@@ -23,7 +23,10 @@ from caudal.operators import reports as rp
 from caudal.operators import transfers as tr
 from caudal.plans import layers as ly
 from caudal.plans.ledger import Layers, layers_from_bronze, silver_ledger
-from caudal.sources.bronze import BBVA, ITAU, SCOTIA, Bronze, read_bronze
+from caudal.sources import landing, sinks
+from caudal.sources import statements as st
+from caudal.sources import workbooks as wb
+from caudal.sources.bronze import BBVA, ITAU, SCOTIA, Bronze, bronze_schema, read_bronze, read_table
 from caudal.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -365,3 +368,53 @@ def investment_overview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def keyword_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     return cy.keyword_matches(_silver(spark, source_dir))
+
+
+# ---------------------------------------------------------------- sources and sinks
+
+def _listing(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "statement_files")
+
+
+def _ingest_csv(spark: SparkSession, source_dir: str, spec) -> DataFrame:
+    store = TableStore.for_source(spark, source_dir)
+    rows, rejected = st.statement_rows(_listing(spark, source_dir), spec)
+    store.write(st.rejected_files_report(rejected), "quarantine", f"{spec.table}_files")
+    store.write(rows, "bronze", spec.table)
+    return store.read("bronze", spec.table, list(bronze_schema(spec).fieldNames()))
+
+
+def ingest_scotia_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load scotia statement CSVs of the landing listing as bronze rows."""
+    return _ingest_csv(spark, source_dir, SCOTIA)
+
+
+def ingest_bbva_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load bbva statement CSVs (five preamble lines) as bronze rows."""
+    return _ingest_csv(spark, source_dir, BBVA)
+
+
+def render_workbook_cells(spark: SparkSession, source_dir: str) -> DataFrame:
+    return wb.render_workbook_cells(read_table(spark, source_dir, "itau_cells"))
+
+
+def ingest_itau_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Turn the statement sheet of every workbook into bronze itau rows."""
+    store = TableStore.for_source(spark, source_dir)
+    store.write(wb.workbook_rows(read_table(spark, source_dir, "itau_cells")), "bronze", ITAU.table)
+    return store.read("bronze", ITAU.table, list(bronze_schema(ITAU).fieldNames()))
+
+
+def select_changed_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.select_changed_files(_listing(spark, source_dir), read_table(spark, source_dir, "file_manifest"))
+
+
+def export_raw_jsonl(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw records of every bank as JSON Lines under the store's export folder."""
+    store = TableStore.for_source(spark, source_dir)
+    return sinks.export_raw_jsonl(Bronze.read(spark, source_dir), store.path("exports", "raw_jsonl"))
+
+
+def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Filter each bank's extracted records and replace its bronze table."""
+    return sinks.load_bronze(Bronze.read(spark, source_dir), TableStore.for_source(spark, source_dir))
