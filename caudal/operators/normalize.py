@@ -66,8 +66,15 @@ def _lineage() -> list[Column]:
     ]
 
 
-def standardize_itau(bronze: DataFrame) -> DataFrame:
-    """itau rows on the ledger columns; amounts are plain workbook numbers."""
+def _carried(carry: dict[str, str] | None) -> list[Column]:
+    return [F.col(src).alias(dst) for dst, src in (carry or {}).items()]
+
+
+def standardize_itau(bronze: DataFrame, carry: dict[str, str] | None = None) -> DataFrame:
+    """itau rows on the ledger columns; amounts are plain workbook numbers.
+
+    ``carry`` maps extra output names to bronze columns passed through as they are.
+    """
     return drop_balance_rows(bronze).select(
         F.lit("itau").alias("bank_code"),
         F.lit(None).cast("string").alias("account_id_raw"),
@@ -79,10 +86,11 @@ def standardize_itau(bronze: DataFrame) -> DataFrame:
         F.abs(parse_plain_number("credito")).cast(MONEY).alias("credit_amount"),
         parse_plain_number("saldo").alias("balance_amount"),
         *_lineage(),
+        *_carried(carry),
     )
 
 
-def standardize_scotia(bronze: DataFrame) -> DataFrame:
+def standardize_scotia(bronze: DataFrame, carry: dict[str, str] | None = None) -> DataFrame:
     """scotia rows on the ledger columns, with branch code and value date."""
     return bronze.select(
         F.lit("scotia").alias("bank_code"),
@@ -95,10 +103,11 @@ def standardize_scotia(bronze: DataFrame) -> DataFrame:
         F.abs(parse_amount("credito")).cast(MONEY).alias("credit_amount"),
         F.lit(None).cast(MONEY).alias("balance_amount"),
         *_lineage(),
+        *_carried(carry),
     )
 
 
-def standardize_bbva(bronze: DataFrame) -> DataFrame:
+def standardize_bbva(bronze: DataFrame, carry: dict[str, str] | None = None) -> DataFrame:
     """bbva rows on the ledger columns, keeping the signed running balance."""
     return drop_blank_rows(bronze).select(
         F.lit("bbva").alias("bank_code"),
@@ -111,6 +120,7 @@ def standardize_bbva(bronze: DataFrame) -> DataFrame:
         F.abs(parse_amount("credito")).cast(MONEY).alias("credit_amount"),
         parse_amount("saldo").alias("balance_amount"),
         *_lineage(),
+        *_carried(carry),
     )
 
 
@@ -159,3 +169,42 @@ def dedup_latest(df: DataFrame, key: str = "row_hash") -> DataFrame:
     """One row per ``key``: the most recently loaded one. Idempotent."""
     w = Window.partitionBy(key).orderBy(*latest_first())
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+
+
+def quarantine_rows(bronze: Bronze) -> DataFrame:
+    """Every bronze row that does not reach the ledger, once per occurrence.
+
+    Reasons: ``balance_row`` (itau balance lines), ``blank_row`` (bbva blank
+    lines), ``bad_date`` (unparsable transaction date) and ``superseded``
+    (another load of the same movement won de-duplication). Bronze rows
+    therefore equal ledger rows plus quarantined rows, bank by bank.
+    """
+    def raw(df: DataFrame, bank: str, description: str, reason: str) -> DataFrame:
+        return df.select(
+            F.lit(bank).alias("bank_code"), F.lit(reason).alias("reason"),
+            "_sdc_filename", "_sdc_batched_at", "fecha", F.col(description).alias("description"),
+        )
+
+    balance = raw(bronze.itau.filter(is_balance_line("concepto")), "itau", "concepto", "balance_row")
+    blank = raw(bronze.bbva.filter(F.col("fecha").isNull()), "bbva", "concepto", "blank_row")
+    carry = {"_raw_file": "_sdc_filename", "_raw_loaded": "_sdc_batched_at", "_raw_fecha": "fecha"}
+    kept = unify_banks([
+        standardize_itau(bronze.itau, carry),
+        standardize_scotia(bronze.scotia, carry),
+        standardize_bbva(bronze.bbva, carry),
+    ])
+    undated = kept.filter(F.col("transaction_date").isNull()).select(
+        "bank_code", F.lit("bad_date").alias("reason"), F.col("_raw_file").alias("_sdc_filename"),
+        F.col("_raw_loaded").alias("_sdc_batched_at"), F.col("_raw_fecha").alias("fecha"), "description",
+    )
+    w = Window.partitionBy("row_hash").orderBy(*latest_first())
+    superseded = (
+        with_row_hash(drop_undated(kept))
+        .withColumn("_rank", F.row_number().over(w))
+        .filter(F.col("_rank") > 1)
+        .select(
+            "bank_code", F.lit("superseded").alias("reason"), F.col("_raw_file").alias("_sdc_filename"),
+            F.col("_raw_loaded").alias("_sdc_batched_at"), F.col("_raw_fecha").alias("fecha"), "description",
+        )
+    )
+    return balance.unionByName(blank).unionByName(undated).unionByName(superseded)

@@ -61,15 +61,23 @@ def credit_keys(ledger: DataFrame) -> DataFrame:
     )
 
 
-def transfer_key_pairs(ledger: DataFrame, window_days: int = TRANSFER_WINDOW_DAYS) -> DataFrame:
+def transfer_key_pairs(
+    ledger: DataFrame, window_days: int = TRANSFER_WINDOW_DAYS, amounts: DataFrame | None = None
+) -> DataFrame:
     """Every (debit key, credit key) pair the transfer rule links.
 
     Debit keys sit in one bin of ``window_days + 1`` days; a credit key looks
     into the (at most two) bins its window touches, so each pair is found once.
+    ``amounts`` (a column ``amount``) optionally restricts the keys to those
+    rounded amounts, for incremental relabelling.
     """
     width = window_days + 1
-    d = debit_keys(ledger).withColumn("bin", _day_bin(F.col("debit_date"), width))
-    c = credit_keys(ledger).withColumn(
+    dk, ck = debit_keys(ledger), credit_keys(ledger)
+    if amounts is not None:
+        dk = dk.join(amounts, "amount", "left_semi")
+        ck = ck.join(amounts, "amount", "left_semi")
+    d = dk.withColumn("bin", _day_bin(F.col("debit_date"), width))
+    c = ck.withColumn(
         "bin",
         F.explode(
             F.array_distinct(
@@ -99,13 +107,20 @@ def _matched_debit_keys(pairs: DataFrame) -> DataFrame:
     return pairs.select("debit_bank", "debit_date", "amount").distinct().withColumn("debit_matched", F.lit(True))
 
 
-def attach_transfer_flags(ledger: DataFrame, window_days: int = TRANSFER_WINDOW_DAYS) -> DataFrame:
+def attach_transfer_flags(
+    ledger: DataFrame,
+    window_days: int = TRANSFER_WINDOW_DAYS,
+    key_source: DataFrame | None = None,
+    amounts: DataFrame | None = None,
+) -> DataFrame:
     """``ledger`` plus boolean ``credit_matched`` and ``debit_matched``.
 
-    Each row keeps its identity: the joins are many-to-one on distinct keys,
-    so no row is multiplied.
+    Matches are looked up among the keys of ``key_source`` (by default the
+    ledger itself), optionally restricted to ``amounts``. Each row keeps its
+    identity: the joins are many-to-one on distinct keys, so no row is
+    multiplied.
     """
-    pairs = transfer_key_pairs(ledger, window_days)
+    pairs = transfer_key_pairs(ledger if key_source is None else key_source, window_days, amounts)
     mc = _matched_credit_keys(pairs)
     md = _matched_debit_keys(pairs)
     out = (
@@ -151,9 +166,14 @@ def movement_type() -> Column:
     )
 
 
-def classify_movements(ledger: DataFrame, window_days: int = TRANSFER_WINDOW_DAYS) -> DataFrame:
+def classify_movements(
+    ledger: DataFrame,
+    window_days: int = TRANSFER_WINDOW_DAYS,
+    key_source: DataFrame | None = None,
+    amounts: DataFrame | None = None,
+) -> DataFrame:
     """``ledger`` plus ``movement_type`` (income, expense, internal_transfer)."""
-    flagged = attach_transfer_flags(ledger, window_days)
+    flagged = attach_transfer_flags(ledger, window_days, key_source, amounts)
     return flagged.withColumn("movement_type", movement_type()).drop("credit_matched", "debit_matched")
 
 
@@ -207,3 +227,20 @@ def transfer_pairs(ledger: DataFrame, window_days: int = TRANSFER_WINDOW_DAYS) -
             F.datediff("credit_date", "debit_date").alias("lag_days"),
         )
     )
+
+
+def movement_amounts(rows: DataFrame) -> DataFrame:
+    """Distinct rounded amounts (column ``amount``) of the credits and debits of ``rows``."""
+    return (
+        rows.select(
+            F.explode(
+                F.array_compact(
+                    F.array(
+                        F.when(_amount_or_zero("credit_amount") > 0, cents("credit_amount")),
+                        F.when(_amount_or_zero("debit_amount") > 0, cents("debit_amount")),
+                    )
+                )
+            ).alias("amount")
+        )
+        .distinct()
+    )

@@ -154,8 +154,7 @@ def _layers(spark: SparkSession, source_dir: str) -> Layers:
 def build_silver_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild and write the silver ledger ``stg_movimientos`` in full."""
     store = TableStore.for_source(spark, source_dir)
-    store.write(_silver(spark, source_dir), "silver", SILVER_TABLE)
-    return store.read("silver", SILVER_TABLE, nz.SILVER_COLUMNS)
+    return ly.write_silver(spark, Bronze.read(spark, source_dir), store)
 
 
 def _build_gold(spark: SparkSession, source_dir: str, name: str, df: DataFrame, columns: list[str]) -> DataFrame:
@@ -418,3 +417,13 @@ def export_raw_jsonl(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """Filter each bank's extracted records and replace its bronze table."""
     return sinks.load_bronze(Bronze.read(spark, source_dir), TableStore.for_source(spark, source_dir))
+
+
+def quarantine_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze rows that never reach the ledger, with the reason; written to
+    the quarantine layer."""
+    store = TableStore.for_source(spark, source_dir)
+    store.write(nz.quarantine_rows(Bronze.read(spark, source_dir)), "quarantine", "rejected_rows")
+    return store.read(
+        "quarantine", "rejected_rows", ["bank_code", "reason", "_sdc_filename", "_sdc_batched_at", "fecha", "description"]
+    )

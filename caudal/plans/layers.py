@@ -17,6 +17,7 @@ from caudal.operators import marts
 from caudal.operators import quality as qa
 from caudal.operators.normalize import SILVER_COLUMNS
 from caudal.plans.ledger import silver_ledger
+from caudal.plans.upsert import LedgerTable
 from caudal.sources.bronze import Bronze
 from caudal.sources.store import TableStore
 
@@ -55,7 +56,7 @@ def _derive(spark: SparkSession, store: TableStore, name: str) -> DataFrame:
     def gold(n: str) -> DataFrame:
         return store.read("gold", n)
 
-    silver = store.read("silver", SILVER_TABLE)
+    silver = LedgerTable(store, "silver", SILVER_TABLE).read()
     builders = {
         "fact_transactions": lambda: marts.fact_transactions(silver),
         "dim_bank": lambda: marts.dim_bank(spark),
@@ -71,8 +72,9 @@ def _derive(spark: SparkSession, store: TableStore, name: str) -> DataFrame:
 
 def write_silver(spark: SparkSession, bronze: Bronze, store: TableStore) -> DataFrame:
     """Replace the silver ledger with a full rebuild from ``bronze``."""
-    store.write(silver_ledger(bronze).select(*SILVER_COLUMNS), "silver", SILVER_TABLE)
-    return store.read("silver", SILVER_TABLE, SILVER_COLUMNS)
+    table = LedgerTable(store, "silver", SILVER_TABLE)
+    table.replace(silver_ledger(bronze))
+    return table.read()
 
 
 def write_gold(spark: SparkSession, store: TableStore) -> None:
@@ -84,7 +86,7 @@ def write_gold(spark: SparkSession, store: TableStore) -> None:
 def built_tables(store: TableStore) -> qa.BuiltTables:
     """The stored silver and gold tables, as the declared tests see them."""
     return qa.BuiltTables(
-        stg_movimientos=store.read("silver", SILVER_TABLE, SILVER_COLUMNS),
+        stg_movimientos=LedgerTable(store, "silver", SILVER_TABLE).read(),
         dim_bank=store.read("gold", "dim_bank", DIM_BANK_COLUMNS),
         dim_date=store.read("gold", "dim_date", DIM_DATE_COLUMNS),
         fact_transactions=store.read("gold", "fact_transactions", FACT_COLUMNS),
@@ -107,7 +109,8 @@ def materialize_layers(spark: SparkSession, bronze: Bronze, store: TableStore) -
     written = [("silver", SILVER_TABLE)] + [("gold", name) for name, _ in GOLD_TABLES]
     counts = None
     for layer, name in written:
-        c = store.read(layer, name).agg(
+        table = LedgerTable(store, layer, name).read() if layer == "silver" else store.read(layer, name)
+        c = table.agg(
             F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("long").alias("row_count")
         )
         counts = c if counts is None else counts.unionByName(c)

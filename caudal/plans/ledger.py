@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from caudal.operators import marts
-from caudal.operators.normalize import SILVER_COLUMNS, dedup_latest, row_hashes
+from caudal.operators.normalize import SILVER_COLUMNS, dedup_latest, drop_undated, row_hashes, standardize
 from caudal.operators.transfers import classify_movements
 from caudal.sources.bronze import Bronze
 
@@ -16,10 +16,12 @@ def silver_ledger(bronze: Bronze) -> DataFrame:
     """De-duplicated, classified movements of all banks.
 
     Transfer matches depend only on bank, date and amounts, which rows sharing
-    a hash share, so matching after de-duplication gives the labels matching
-    before it would, on less data.
+    a hash share. The match keys are therefore taken straight from the dated
+    bronze rows (a narrow scan reduced by partial aggregation), and the
+    de-duplication window, the one wide step on full rows, runs once.
     """
-    return classify_movements(dedup_latest(row_hashes(bronze))).select(*SILVER_COLUMNS)
+    dated = drop_undated(standardize(bronze))
+    return classify_movements(dedup_latest(row_hashes(bronze)), key_source=dated).select(*SILVER_COLUMNS)
 
 
 @dataclass
