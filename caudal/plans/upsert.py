@@ -1,7 +1,7 @@
 """The stored silver ledger, and merging new loads into it.
 
 The ledger is stored as Parquet partitioned by ``bank_code`` and transaction
-month (``txn_month``). A merge rewrites only the partitions it changes, with
+year (``txn_year``). A merge rewrites only the partitions it changes, with
 dynamic partition overwrite, so the cost of a load follows the load, not the
 ledger. The merge is exact: the result equals a full rebuild over all loads.
 
@@ -17,17 +17,18 @@ ledger. The merge is exact: the result equals a full rebuild over all loads.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from caudal.functions import year_month
+from caudal.functions import year_text
 from caudal.operators.normalize import HASHED_COLUMNS, SILVER_COLUMNS, dedup_latest
 from caudal.operators.transfers import TRANSFER_WINDOW_DAYS, cents, classify_movements, movement_amounts
 from caudal.sources.store import TableStore
 
-PARTITION_COLUMNS = ["bank_code", "txn_month"]
+PARTITION_COLUMNS = ["bank_code", "txn_year"]
 
 
 SILVER_DDL = (
@@ -39,23 +40,23 @@ SILVER_DDL = (
 
 
 def silver_schema(spark: SparkSession) -> StructType:
-    """Stored schema: the ledger columns plus the ``txn_month`` partition."""
-    return StructType([*StructType.fromDDL(SILVER_DDL).fields, StructField("txn_month", StringType())])
+    """Stored schema: the ledger columns plus the ``txn_year`` partition."""
+    return StructType([*StructType.fromDDL(SILVER_DDL).fields, StructField("txn_year", StringType())])
 
 
 def _with_partition(df: DataFrame) -> DataFrame:
-    return df.withColumn("txn_month", year_month("transaction_date"))
+    return df.withColumn("txn_year", year_text("transaction_date"))
 
 
 def _clustered(df: DataFrame) -> DataFrame:
-    """Range-partition rows by (bank, month, hash) before a partitioned write.
+    """Range-partition rows by (bank, year, hash) before a partitioned write.
 
     Each task then covers a contiguous run of partitions, so a write makes
     about one file per task and partition it touches instead of one per task
-    for every partition; the hash as last key lets a hot (bank, month) spread
+    for every partition; the hash as last key lets a hot (bank, year) spread
     over several tasks.
     """
-    return df.repartitionByRange(F.col("bank_code"), F.col("txn_month"), F.col("row_hash"))
+    return df.repartitionByRange(F.col("bank_code"), F.col("txn_year"), F.col("row_hash"))
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> None:
@@ -101,14 +102,13 @@ class LedgerTable:
     def upsert(self, new_rows: DataFrame) -> DataFrame:
         """Merge hashed rows (``HASHED_COLUMNS``) into the stored ledger.
 
-        Returns the (bank_code, txn_month) partitions that were rewritten, as
-        a small checkpointed DataFrame.
+        Returns the (bank_code, txn_year) partitions that were rewritten, as
+        a small DataFrame built from collected rows.
         """
-        ensure_checkpoint_dir(self.spark, f"{self.store.root}/_checkpoints/rdd")
         new_rows = new_rows.select(*HASHED_COLUMNS)
         bounds = new_rows.agg(F.min("transaction_date").alias("lo"), F.max("transaction_date").alias("hi")).first()
         if bounds["lo"] is None:
-            return self.spark.createDataFrame([], "bank_code string, txn_month string")
+            return self.spark.createDataFrame([], "bank_code string, txn_year string")
         lo, hi = bounds["lo"], bounds["hi"]
         reach = 2 * TRANSFER_WINDOW_DAYS
         scope_lo, scope_hi = lo - dt.timedelta(days=reach), hi + dt.timedelta(days=reach)
@@ -116,7 +116,7 @@ class LedgerTable:
 
         stored = self._stored()
         scope = stored.filter(
-            F.col("txn_month").between(scope_lo.strftime("%Y-%m"), scope_hi.strftime("%Y-%m"))
+            F.col("txn_year").between(scope_lo.strftime("%Y"), scope_hi.strftime("%Y"))
             & F.col("transaction_date").between(F.lit(scope_lo), F.lit(scope_hi))
         ).select(*SILVER_COLUMNS)
 
@@ -134,16 +134,34 @@ class LedgerTable:
         relabelled = classify_movements(
             to_label, key_source=key_source, amounts=movement_amounts(to_label)
         ).select(*SILVER_COLUMNS)
-        relabelled = _with_partition(relabelled).checkpoint(eager=True)
-
-        parts = relabelled.select(*PARTITION_COLUMNS).distinct()
-        untouched = stored.join(F.broadcast(parts), PARTITION_COLUMNS, "left_semi").join(
-            relabelled.select("row_hash"), "row_hash", "left_anti"
-        )
-        rewritten = untouched.select(*SILVER_COLUMNS, "txn_month").unionByName(relabelled).checkpoint(eager=True)
-        self._write_partitions(rewritten)
+        relabelled = _with_partition(relabelled).persist()
+        try:
+            # One row per (bank, year) touched: bounded by banks x years of
+            # the load's date range, so it is collected and broadcast.
+            touched = relabelled.select(*PARTITION_COLUMNS).distinct().collect()
+            parts = self.spark.createDataFrame(touched, "bank_code string, txn_year string")
+            if not touched:
+                return parts
+            untouched = stored.join(F.broadcast(parts), PARTITION_COLUMNS, "left_semi").join(
+                relabelled.select("row_hash"), "row_hash", "left_anti"
+            )
+            rewritten = untouched.select(*SILVER_COLUMNS, "txn_year").unionByName(relabelled)
+            self._replace_partitions(rewritten)
+        finally:
+            relabelled.unpersist()
         return parts
 
+    def _replace_partitions(self, rows: DataFrame) -> None:
+        """Stage ``rows`` (which read the table) as Parquet, then overwrite
+        their partitions from the staged copy, so the table is never read
+        while it is replaced; the staging folder is removed afterwards."""
+        staging = self.store.path("_staging", f"{self.name}-{uuid.uuid4().hex}")
+        rows.write.parquet(staging)
+        try:
+            self._write_partitions(self.spark.read.schema(silver_schema(self.spark)).parquet(staging))
+        finally:
+            self.store.remove_own(staging)
+
 
 def _rows_with_amounts(rows: DataFrame, amounts: DataFrame) -> DataFrame:
     credit = F.coalesce("credit_amount", F.lit(0))

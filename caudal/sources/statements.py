@@ -105,6 +105,22 @@ def statement_rows(files: DataFrame, spec: BankSpec, load_time: dt.datetime = DE
     return rows, rejected
 
 
+def loaded_files(files: DataFrame, spec: BankSpec, rows: DataFrame) -> DataFrame:
+    """Per file that passed header validation: stream, file name and the
+    number of rows it loaded (0 for a valid file without data lines)."""
+    good = file_lines(bank_files(files, spec), spec).filter(F.size("missing") == 0)
+    counts = rows.groupBy("_sdc_filename").agg(F.count(F.lit(1)).cast("long").alias("rows_loaded"))
+    return (
+        good.select(file_name(F.col("path")).alias("_sdc_filename"))
+        .join(counts, "_sdc_filename", "left")
+        .select(
+            F.lit(spec.table).alias("_sdc_stream"),
+            "_sdc_filename",
+            F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded"),
+        )
+    )
+
+
 def rejected_files_report(rejected: DataFrame) -> DataFrame:
     """Quarantine form of header rejections: path and comma-joined missing fields."""
     return rejected.select("path", F.array_join("missing", ",").alias("missing_fields"))

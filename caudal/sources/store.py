@@ -61,6 +61,14 @@ class TableStore:
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(jpath)
 
+    def remove_own(self, path: str) -> None:
+        """Delete a staging folder this store created during the current job."""
+        if not path.startswith(f"{self.root}/_staging/"):
+            raise ValueError(f"refusing to remove {path}: not a staging folder of this store")
+        jvm = self.spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
     def checkpoint_dir(self, name: str) -> str:
         """Folder for streaming progress of job ``name``.
 
