@@ -197,7 +197,10 @@ def quarantine_rows(bronze: Bronze) -> DataFrame:
         "bank_code", F.lit("bad_date").alias("reason"), F.col("_raw_file").alias("_sdc_filename"),
         F.col("_raw_loaded").alias("_sdc_batched_at"), F.col("_raw_fecha").alias("fecha"), "description",
     )
-    w = Window.partitionBy("row_hash").orderBy(*latest_first())
+    # Rows tied on every ordering key carry equal ledger columns; the raw
+    # date text (which may spell the same day differently) settles which
+    # physical row counts as kept.
+    w = Window.partitionBy("row_hash").orderBy(*latest_first(), F.col("_raw_fecha").asc_nulls_first())
     superseded = (
         with_row_hash(drop_undated(kept))
         .withColumn("_rank", F.row_number().over(w))

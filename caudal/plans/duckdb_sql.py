@@ -530,3 +530,58 @@ select bank_code, column_name, count_if(v is not null and trim(v, ' ') <> '')::b
        count_if(v is not null and trim(v, ' ') <> '' and bad)::bigint as rejected
 from vals group by all
 """
+
+# ---------------------------------------------------------------- sources, sinks and quarantine
+
+QUARANTINE_REJECTED_ROWS_SQL = STANDARDIZED_SQL + f""", raw_kept as (
+  select 'itau' as bank_code, _sdc_filename, _sdc_batched_at, fecha, concepto as description,
+         {date_sql('fecha')} as d, null::varchar as account_id_raw, null::date as value_date,
+         {plain_sql('saldo')} as balance_amount, referencia as reference_number,
+         abs({plain_sql('debito')}) as debit_amount, abs({plain_sql('credito')}) as credit_amount
+  from itau_kept
+  union all
+  select 'scotia', _sdc_filename, _sdc_batched_at, fecha, descripcion, {date_sql('fecha')}, suc, {date_sql('fecha_valor')},
+         null, comprobante, abs({amount_sql('debito')}), abs({amount_sql('credito')})
+  from scotia_debito
+  union all
+  select 'bbva', _sdc_filename, _sdc_batched_at, fecha, concepto, {date_sql('fecha')}, null, null,
+         {amount_sql('saldo')}, referencia, abs({amount_sql('debito')}), abs({amount_sql('credito')})
+  from bbva_kept
+), ranked as (
+  select *, row_number() over (
+      partition by md5(concat_ws('|', bank_code, strftime(d, '%Y-%m-%d'), coalesce(reference_number, ''),
+                                 coalesce(description, ''), coalesce(cast(debit_amount as varchar), ''),
+                                 coalesce(cast(credit_amount as varchar), '')))
+      order by _sdc_batched_at desc, _sdc_filename desc, account_id_raw asc nulls first,
+               value_date asc nulls first, balance_amount asc nulls first, fecha asc nulls first) as rn
+  from raw_kept where d is not null
+)
+select 'itau' as bank_code, 'balance_row' as reason, _sdc_filename, _sdc_batched_at, fecha, concepto as description
+from itau_debito where coalesce(ends_with(concepto, 'SALDO ANTERIOR') or ends_with(concepto, 'SALDO FINAL'), false)
+union all
+select 'bbva', 'blank_row', _sdc_filename, _sdc_batched_at, fecha, concepto from bbva_debito where fecha is null
+union all
+select bank_code, 'bad_date', _sdc_filename, _sdc_batched_at, fecha, description from raw_kept where d is null
+union all
+select bank_code, 'superseded', _sdc_filename, _sdc_batched_at, fecha, description from ranked where rn > 1
+"""
+
+LOAD_BRONZE_SQL = """
+select 'itau_debito' as table_name, count(*)::bigint as row_count from itau_debito
+where not coalesce(ends_with(concepto, 'SALDO ANTERIOR') or ends_with(concepto, 'SALDO FINAL'), false)
+union all select 'scotia_debito', count(*)::bigint from scotia_debito
+union all select 'bbva_debito', count(*)::bigint from bbva_debito where fecha is not null
+"""
+
+EXPORT_RAW_JSONL_SQL = """
+select 'scotia_debito' as stream, count(*)::bigint as records from scotia_debito
+union all select 'bbva_debito', count(*)::bigint from bbva_debito
+union all select 'itau_debito', count(*)::bigint from itau_debito
+"""
+
+SELECT_CHANGED_FILES_SQL = """
+select f.path, case when m.path is null then 'new' else 'modified' end as reason
+from statement_files f
+left join (select path, max(output_modified_at) as last_output from file_manifest group by path) m on f.path = m.path
+where m.path is null or m.last_output < f.modification_time
+"""
