@@ -7,6 +7,7 @@ small tables (one row per bank and month, or per check) stacked by union.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,9 +85,10 @@ def reconcile_layers(ledger: DataFrame, monthly: DataFrame, tol: float = 0.01) -
         F.lit(True).alias("_gold"),
     )
     j = silver.join(gold, ["bank_code", "year_month"], "full_outer")
+    limit = F.lit(Decimal(str(tol)))
     ok = (
-        (F.abs(F.coalesce("silver_expense", _zero()) - F.col("gold_expense")) < tol)
-        & (F.abs(F.coalesce("silver_income", _zero()) - F.col("gold_income")) < tol)
+        (F.abs(F.coalesce("silver_expense", _zero()) - F.col("gold_expense")) < limit)
+        & (F.abs(F.coalesce("silver_income", _zero()) - F.col("gold_income")) < limit)
         & (F.coalesce("silver_rows", F.lit(0)) == F.col("gold_rows"))
     )
     return j.select(

@@ -7,6 +7,8 @@ already aggregated, per-month table.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +32,10 @@ def filter_scope(
 
 
 def _flag(net, threshold: float, above: str, below: str, neither: str):
+    limit = Decimal(str(threshold))
     return (
-        F.when(net > F.lit(threshold), F.lit(above))
-        .when(net < F.lit(-threshold), F.lit(below))
+        F.when(net > F.lit(limit), F.lit(above))
+        .when(net < F.lit(-limit), F.lit(below))
         .otherwise(F.lit(neither))
     )
 
