@@ -39,7 +39,7 @@ def number_text(x: Column) -> Column:
         ],
         x.cast("string"),
     )
-    return F.when(x.isNull() | F.isnan(x), F.lit(None).cast("string")).when(x == F.floor(x), whole).otherwise(shortest)
+    return F.when(x.isNull() | F.isnan(x), F.lit(None).cast("string")).when(x == F.rint(x), whole).otherwise(shortest)
 
 
 def cell_text(kind: Column, text: Column, number: Column, when: Column) -> Column:
