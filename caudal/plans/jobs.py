@@ -213,10 +213,21 @@ def materialize_layers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _stored_layers(spark: SparkSession, source_dir: str) -> tuple[TableStore, qa.BuiltTables]:
+    """Stored silver and gold tables of ``source_dir`` (built when stale)."""
     store = TableStore.for_source(spark, source_dir)
-    ly.write_silver(spark, Bronze.read(spark, source_dir), store)
-    ly.write_gold(spark, store)
-    return store, ly.built_tables(store)
+    return store, ly.ensure_built(spark, source_dir, store)
+
+
+def _ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _stored_layers(spark, source_dir)[1].stg_movimientos
+
+
+def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _stored_layers(spark, source_dir)[1].fact_transactions
+
+
+def _monthly_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _stored_layers(spark, source_dir)[1].agg_monthly_cashflow_total
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -244,9 +255,9 @@ def rollup_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     return qa.rollup_consistency(
         t.fact_transactions,
         t.agg_monthly_cashflow,
-        store.read("gold", "agg_quarterly_cashflow"),
-        store.read("gold", "agg_semester_cashflow"),
-        store.read("gold", "agg_yearly_cashflow"),
+        ly.gold_table(store, "agg_quarterly_cashflow"),
+        ly.gold_table(store, "agg_semester_cashflow"),
+        ly.gold_table(store, "agg_yearly_cashflow"),
     )
 
 
@@ -265,11 +276,11 @@ def bronze_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return qa.silver_totals(_silver(spark, source_dir))
+    return qa.silver_totals(_ledger(spark, source_dir))
 
 
 def silver_totals_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    return qa.silver_totals_by_type(_silver(spark, source_dir))
+    return qa.silver_totals_by_type(_ledger(spark, source_dir))
 
 
 def parse_reject_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -280,93 +291,93 @@ def parse_reject_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def filter_scope(spark: SparkSession, source_dir: str) -> DataFrame:
     """scotia expenses of June 2023."""
-    return rp.filter_scope(_silver(spark, source_dir), bank="scotia", month="2023-06", movement_type="expense")
+    return rp.filter_scope(_ledger(spark, source_dir), bank="scotia", month="2023-06", movement_type="expense")
 
 
 def monthly_imbalance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.monthly_imbalance(_silver(spark, source_dir))
+    return rp.monthly_imbalance(_ledger(spark, source_dir))
 
 
 def focus_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.focus_month(rp.monthly_imbalance(_silver(spark, source_dir)), "2024-06")
+    return rp.focus_month(rp.monthly_imbalance(_ledger(spark, source_dir)), "2024-06")
 
 
 def trailing_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.trailing_summary(_layers(spark, source_dir).monthly_total)
+    return rp.trailing_summary(_monthly_total(spark, source_dir))
 
 
 def trailing_detail(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.trailing_detail(_layers(spark, source_dir).monthly_total)
+    return rp.trailing_detail(_monthly_total(spark, source_dir))
 
 
 def income_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.income_summary(_layers(spark, source_dir).fact, "2023-06")
+    return rp.income_summary(_fact(spark, source_dir), "2023-06")
 
 
 def income_by_bank(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.income_by_bank(_layers(spark, source_dir).fact, "2023-06")
+    return rp.income_by_bank(_fact(spark, source_dir), "2023-06")
 
 
 def top_income_descriptions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.top_income_descriptions(_layers(spark, source_dir).fact, "2023-06", 10)
+    return rp.top_income_descriptions(_fact(spark, source_dir), "2023-06", 10)
 
 
 def approx_income_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.approx_income_summary(_layers(spark, source_dir).fact)
+    return rp.approx_income_summary(_fact(spark, source_dir))
 
 
 # ---------------------------------------------------------------- investment cycles
 
 def exact_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cy.exact_cycles(_silver(spark, source_dir))
+    return cy.exact_cycles(_ledger(spark, source_dir))
 
 
 def exact_cycles_all(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cy.exact_cycles_all(_silver(spark, source_dir))
+    return cy.exact_cycles_all(_ledger(spark, source_dir))
 
 
 def term_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cy.term_cycles(_silver(spark, source_dir)).orderBy(*cy.oldest_pair_order())
+    return cy.term_cycles(_ledger(spark, source_dir)).orderBy(*cy.oldest_pair_order())
 
 
 def fee_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cy.fee_cycles(_silver(spark, source_dir)).orderBy(*cy.latest_pair_order())
+    return cy.fee_cycles(_ledger(spark, source_dir)).orderBy(*cy.latest_pair_order())
 
 
 def open_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cy.open_cycles(_silver(spark, source_dir))
+    return cy.open_cycles(_ledger(spark, source_dir))
 
 
 def investment_descriptions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cy.investment_descriptions(_silver(spark, source_dir))
+    return cy.investment_descriptions(_ledger(spark, source_dir))
 
 
 def description_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cy.description_profile(_silver(spark, source_dir))
+    return cy.description_profile(_ledger(spark, source_dir))
 
 
 def investment_activity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cy.investment_activity(_silver(spark, source_dir))
+    return cy.investment_activity(_ledger(spark, source_dir))
 
 
 def cycle_monthly_impact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cy.cycle_monthly_impact(cy.term_cycles(_silver(spark, source_dir))).orderBy("month")
+    return cy.cycle_monthly_impact(cy.term_cycles(_ledger(spark, source_dir))).orderBy("month")
 
 
 def cycle_monthly_totals_once(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cy.cycle_monthly_totals_once(cy.term_cycles(_silver(spark, source_dir))).orderBy("month")
+    return cy.cycle_monthly_totals_once(cy.term_cycles(_ledger(spark, source_dir))).orderBy("month")
 
 
 def cycle_match_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cy.cycle_match_summary(_silver(spark, source_dir))
+    return cy.cycle_match_summary(_ledger(spark, source_dir))
 
 
 def investment_overview(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cy.investment_overview(_silver(spark, source_dir))
+    return cy.investment_overview(_ledger(spark, source_dir))
 
 
 def keyword_matches(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cy.keyword_matches(_silver(spark, source_dir))
+    return cy.keyword_matches(_ledger(spark, source_dir))
 
 
 # ---------------------------------------------------------------- sources and sinks

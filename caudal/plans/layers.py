@@ -115,3 +115,52 @@ def materialize_layers(spark: SparkSession, bronze: Bronze, store: TableStore) -
         )
         counts = c if counts is None else counts.unionByName(c)
     return counts
+
+
+# ---------------------------------------------------------------- reading built layers
+
+BUILD_STAMP = "_build_stamp"
+
+
+def source_fingerprint(spark: SparkSession, source_dir: str) -> str:
+    """Size and modification time of every bronze input, as one string."""
+    from caudal.sources.bronze import BRONZE_TABLES, table_path
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for table in BRONZE_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(source_dir, table))
+        fs = path.getFileSystem(conf)
+        size = fs.getContentSummary(path).getLength()
+        mtime = max(int(st.getModificationTime()) for st in fs.listStatus(path))
+        parts.append(f"{table}:{size}:{mtime}")
+    return ";".join(parts)
+
+
+def _stamp(store: TableStore) -> str | None:
+    if not store.exists("_meta", BUILD_STAMP):
+        return None
+    row = store.spark.read.text(store.path("_meta", BUILD_STAMP)).first()
+    return row.value if row else None
+
+
+def ensure_built(spark: SparkSession, source_dir: str, store: TableStore) -> qa.BuiltTables:
+    """The stored layers built from ``source_dir``, rebuilt only if stale.
+
+    Reports read these tables, as they would read a warehouse, instead of
+    re-deriving the ledger from bronze each time. The build is redone when
+    the bronze inputs' fingerprint differs from the one stored with it.
+    """
+    stamp = source_fingerprint(spark, source_dir)
+    if _stamp(store) != stamp:
+        write_silver(spark, Bronze.read(spark, source_dir), store)
+        write_gold(spark, store)
+        spark.createDataFrame([(stamp,)], "value string").coalesce(1).write.mode("overwrite").text(
+            store.path("_meta", BUILD_STAMP)
+        )
+    return built_tables(store)
+
+
+def gold_table(store: TableStore, name: str) -> DataFrame:
+    return store.read("gold", name, GOLD_COLUMNS[name])
