@@ -197,14 +197,34 @@ def quarantine_rows(bronze: Bronze) -> DataFrame:
         "bank_code", F.lit("bad_date").alias("reason"), F.col("_raw_file").alias("_sdc_filename"),
         F.col("_raw_loaded").alias("_sdc_batched_at"), F.col("_raw_fecha").alias("fecha"), "description",
     )
+    # Copies of a movement are first counted per distinct (hash, ordering
+    # keys, raw text) group, which collapses identical lines map-side; the
+    # winning group per hash is found with the partial-limited window, and
+    # every occurrence but the winner's is emitted again from the counts.
     # Rows tied on every ordering key carry equal ledger columns; the raw
     # date text (which may spell the same day differently) settles which
     # physical row counts as kept.
+    keys = ["row_hash", "ingested_at", "source_file", "account_id_raw", "value_date", "balance_amount", "_raw_fecha"]
+    groups = (
+        with_row_hash(drop_undated(kept))
+        .groupBy(*keys, "bank_code", "_raw_file", "_raw_loaded", "description")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
     w = Window.partitionBy("row_hash").orderBy(*latest_first(), F.col("_raw_fecha").asc_nulls_first())
+    winners = groups.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).select(
+        *keys, F.lit(1).alias("_won")
+    )
+    # Null-safe keys: account, value date and balance may be NULL.
+    won = groups.join(
+        winners.select([F.col(k).alias(f"_w_{k}") for k in keys] + ["_won"]),
+        [F.col(k).eqNullSafe(F.col(f"_w_{k}")) for k in keys],
+        "left",
+    )
     superseded = (
-        with_row_hash(drop_undated(kept))
-        .withColumn("_rank", F.row_number().over(w))
-        .filter(F.col("_rank") > 1)
+        won
+        .withColumn("_k", F.col("_n") - F.coalesce(F.col("_won"), F.lit(0)))
+        .filter(F.col("_k") > 0)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_k"))))
         .select(
             "bank_code", F.lit("superseded").alias("reason"), F.col("_raw_file").alias("_sdc_filename"),
             F.col("_raw_loaded").alias("_sdc_batched_at"), F.col("_raw_fecha").alias("fecha"), "description",

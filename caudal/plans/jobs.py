@@ -135,7 +135,9 @@ def classify_movements(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def transfer_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return tr.transfer_pairs(_dedup(spark, source_dir))
+    """Audit list of transfer pairs; the stored ledger holds exactly the
+    de-duplicated rows the pairs are drawn from."""
+    return tr.transfer_pairs(_ledger(spark, source_dir))
 
 
 # ---------------------------------------------------------------- layer builds

@@ -120,6 +120,8 @@ def materialize_layers(spark: SparkSession, bronze: Bronze, store: TableStore) -
 # ---------------------------------------------------------------- reading built layers
 
 BUILD_STAMP = "_build_stamp"
+# Version of the stored layout; a change forces a rebuild of stored layers.
+LAYOUT_VERSION = "layers-v1"
 
 
 def source_fingerprint(spark: SparkSession, source_dir: str) -> str:
@@ -135,7 +137,7 @@ def source_fingerprint(spark: SparkSession, source_dir: str) -> str:
         size = fs.getContentSummary(path).getLength()
         mtime = max(int(st.getModificationTime()) for st in fs.listStatus(path))
         parts.append(f"{table}:{size}:{mtime}")
-    return ";".join(parts)
+    return LAYOUT_VERSION + "|" + ";".join(parts)
 
 
 def _stamp(store: TableStore) -> str | None:
