@@ -341,3 +341,35 @@ def rollup_consistency(fact: DataFrame, monthly: DataFrame, quarterly: DataFrame
                             F.col("movements_count"), F.col("internal_transfer_count")))
         .select("bank_code", "year", "grain", "income", "expense", "movements", "transfers")
     )
+
+
+# ------------------------------------------------------------------ per-file load summary
+
+QUARANTINE_REASONS = ("balance_row", "blank_row", "bad_date", "superseded")
+
+
+def file_load_summary(bronze: Bronze, quarantined: DataFrame) -> DataFrame:
+    """Per bank and statement file: bronze rows, rows that reached the ledger,
+    and rows held back for each quarantine reason.
+
+    A re-exported statement shows up with most rows ``superseded``; a file
+    whose date format changed shows up with ``bad_date`` rows. Bronze rows
+    and quarantined rows are stacked as tagged rows and counted in one
+    aggregation per file.
+    """
+    loaded = (
+        bronze.itau.select(F.lit("itau").alias("bank_code"), "_sdc_filename")
+        .unionByName(bronze.scotia.select(F.lit("scotia").alias("bank_code"), "_sdc_filename"))
+        .unionByName(bronze.bbva.select(F.lit("bbva").alias("bank_code"), "_sdc_filename"))
+        .withColumn("reason", F.lit("loaded"))
+    )
+    tagged = loaded.unionByName(quarantined.select("bank_code", "_sdc_filename", "reason"))
+    counts = tagged.groupBy("bank_code", "_sdc_filename").agg(
+        _count(F.col("reason") == "loaded").alias("bronze_rows"),
+        *[_count(F.col("reason") == r).alias(r) for r in QUARANTINE_REASONS],
+    )
+    held = sum((F.col(r) for r in QUARANTINE_REASONS), F.lit(0))
+    return counts.select(
+        "bank_code", "_sdc_filename", "bronze_rows", (F.col("bronze_rows") - held).cast("long").alias("ledger_rows"),
+        *QUARANTINE_REASONS,
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caudal.functions import in_month, year_month
@@ -40,6 +40,48 @@ def _flag(net, threshold: float, above: str, below: str, neither: str):
     )
 
 
+def _imbalance_per_month(rows: DataFrame) -> DataFrame:
+    debit = F.coalesce("debit_amount", F.lit(0))
+    credit = F.coalesce("credit_amount", F.lit(0))
+    mt = F.col("movement_type")
+    return rows.groupBy("bank_code", year_month("transaction_date").alias("ym")).agg(
+        F.count(F.lit(1)).cast("long").alias("transactions"),
+        F.sum(debit).alias("total_debit_all"),
+        F.sum(credit).alias("total_credit_all"),
+        F.coalesce(F.sum(F.when(mt == "expense", debit)), F.lit(0)).alias("total_expense"),
+        F.coalesce(F.sum(F.when(mt == "income", credit)), F.lit(0)).alias("total_income"),
+        F.coalesce(F.sum(F.when(mt == "internal_transfer", debit + credit)), F.lit(0)).cast("decimal(28,6)").alias("internal_transfer_amt"),
+    )
+
+
+def _imbalance_columns(per_month: DataFrame, threshold: float) -> DataFrame:
+    net = F.round(F.col("total_expense") - F.col("total_income"), 2).cast("decimal(28,2)")
+    return per_month.select(
+        "ym",
+        "bank_code",
+        "transactions",
+        "total_debit_all",
+        "total_credit_all",
+        "total_expense",
+        "total_income",
+        net.alias("net_flow"),
+        "internal_transfer_amt",
+        _flag(net, threshold, "DEBIT", "CREDIT", "BALANCED").alias("flag"),
+    )
+
+
+def monthly_imbalance_all_banks(ledger: DataFrame, months: int = 12, threshold: float = 10000) -> DataFrame:
+    """:func:`monthly_imbalance` for every bank at once.
+
+    The latest ``months`` months are ranked per bank over the per-month
+    aggregates, which hold one row per bank and month, so the window's
+    groups are bounded by the calendar, not by the ledger size.
+    """
+    w = Window.partitionBy("bank_code").orderBy(F.col("ym").desc())
+    latest = _imbalance_per_month(ledger).withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= months).drop("_r")
+    return _imbalance_columns(latest, threshold).orderBy("bank_code", F.col("ym").desc())
+
+
 def monthly_imbalance(ledger: DataFrame, bank: str = "itau", months: int = 12, threshold: float = 10000) -> DataFrame:
     """Expense against income for the bank's latest ``months`` months with data.
 

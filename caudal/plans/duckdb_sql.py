@@ -585,3 +585,41 @@ from statement_files f
 left join (select path, max(output_modified_at) as last_output from file_manifest group by path) m on f.path = m.path
 where m.path is null or m.last_output < f.modification_time
 """
+
+MONTHLY_IMBALANCE_ALL_BANKS_SQL = STANDARDIZED_SQL + """, per_month as (
+  select bank_code, strftime(transaction_date, '%Y-%m') as ym, count(*)::bigint as transactions,
+         sum(coalesce(debit_amount, 0)) as total_debit_all, sum(coalesce(credit_amount, 0)) as total_credit_all,
+         coalesce(sum(case when movement_type = 'expense' then coalesce(debit_amount, 0) end), 0) as total_expense,
+         coalesce(sum(case when movement_type = 'income' then coalesce(credit_amount, 0) end), 0) as total_income,
+         coalesce(sum(case when movement_type = 'internal_transfer' then coalesce(debit_amount, 0) + coalesce(credit_amount, 0) end), 0)
+             as internal_transfer_amt
+  from silver group by bank_code, ym
+  qualify row_number() over (partition by bank_code order by ym desc) <= 12
+)
+select ym, bank_code, transactions, total_debit_all, total_credit_all, total_expense, total_income,
+       round(total_expense - total_income, 2) as net_flow, internal_transfer_amt,
+       case when round(total_expense - total_income, 2) > 10000 then 'DEBIT'
+            when round(total_expense - total_income, 2) < -10000 then 'CREDIT' else 'BALANCED' end as flag
+from per_month
+"""
+
+FILE_LOAD_SUMMARY_SQL = """
+with q as (""" + QUARANTINE_REJECTED_ROWS_SQL + """),
+loaded as (
+  select 'itau' as bank_code, _sdc_filename from itau_debito
+  union all select 'scotia', _sdc_filename from scotia_debito
+  union all select 'bbva', _sdc_filename from bbva_debito
+), per_file as (
+  select bank_code, _sdc_filename, count(*)::bigint as bronze_rows from loaded group by all
+), held as (
+  select bank_code, _sdc_filename, count_if(reason = 'balance_row')::bigint as balance_row,
+         count_if(reason = 'blank_row')::bigint as blank_row, count_if(reason = 'bad_date')::bigint as bad_date,
+         count_if(reason = 'superseded')::bigint as superseded
+  from q group by all
+)
+select f.bank_code, f._sdc_filename, f.bronze_rows,
+       f.bronze_rows - coalesce(h.balance_row + h.blank_row + h.bad_date + h.superseded, 0) as ledger_rows,
+       coalesce(h.balance_row, 0) as balance_row, coalesce(h.blank_row, 0) as blank_row,
+       coalesce(h.bad_date, 0) as bad_date, coalesce(h.superseded, 0) as superseded
+from per_file f left join held h using (bank_code, _sdc_filename)
+"""

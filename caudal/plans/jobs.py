@@ -300,6 +300,11 @@ def monthly_imbalance(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.monthly_imbalance(_ledger(spark, source_dir))
 
 
+def monthly_imbalance_all_banks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Imbalance report of every bank's latest twelve months at once."""
+    return rp.monthly_imbalance_all_banks(_ledger(spark, source_dir))
+
+
 def focus_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.focus_month(rp.monthly_imbalance(_ledger(spark, source_dir)), "2024-06")
 
@@ -440,3 +445,9 @@ def quarantine_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read(
         "quarantine", "rejected_rows", ["bank_code", "reason", "_sdc_filename", "_sdc_batched_at", "fecha", "description"]
     )
+
+
+def file_load_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per statement file, how many rows reached the ledger and why the rest did not."""
+    bronze = Bronze.read(spark, source_dir)
+    return qa.file_load_summary(bronze, nz.quarantine_rows(bronze))

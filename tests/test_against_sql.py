@@ -74,6 +74,8 @@ PAIRS = {
     "load_bronze": S.LOAD_BRONZE_SQL,
     "export_raw_jsonl": S.EXPORT_RAW_JSONL_SQL,
     "select_changed_files": S.SELECT_CHANGED_FILES_SQL,
+    "monthly_imbalance_all_banks": S.MONTHLY_IMBALANCE_ALL_BANKS_SQL,
+    "file_load_summary": S.FILE_LOAD_SUMMARY_SQL,
 }
 
 
@@ -89,7 +91,8 @@ def test_job_matches_sql(spark, sf01, duck_sf01, name):
 
 # Jobs whose input is most sensitive to NULLs, repeats and repeated keys.
 ODD_JOBS = ["build_silver_ledger", "transfer_pairs", "exact_cycles_all", "fee_cycles", "audit_flow",
-            "quarantine_rejected_rows", "parse_reject_counts", "bronze_totals", "top_income_descriptions"]
+            "quarantine_rejected_rows", "parse_reject_counts", "bronze_totals", "top_income_descriptions",
+            "file_load_summary"]
 
 
 @pytest.mark.parametrize("name", ODD_JOBS)
