@@ -9,13 +9,13 @@ lineage: a lost executor later recomputes from the table, not from bronze.
 from __future__ import annotations
 
 import logging
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.operators import marts
 from caudal.operators import quality as qa
-from caudal.operators.normalize import SILVER_COLUMNS
 from caudal.plans.ledger import silver_ledger
 from caudal.plans.upsert import LedgerTable
 from caudal.sources.bronze import Bronze
@@ -147,20 +147,31 @@ def _stamp(store: TableStore) -> str | None:
     return row.value if row else None
 
 
+_BUILD_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _build_lock(root: str) -> threading.Lock:
+    with _LOCKS_GUARD:
+        return _BUILD_LOCKS.setdefault(root, threading.Lock())
+
+
 def ensure_built(spark: SparkSession, source_dir: str, store: TableStore) -> qa.BuiltTables:
     """The stored layers built from ``source_dir``, rebuilt only if stale.
 
     Reports read these tables, as they would read a warehouse, instead of
     re-deriving the ledger from bronze each time. The build is redone when
-    the bronze inputs' fingerprint differs from the one stored with it.
+    the bronze inputs' fingerprint differs from the one stored with it; jobs
+    running in threads of one application wait for a single build.
     """
     stamp = source_fingerprint(spark, source_dir)
-    if _stamp(store) != stamp:
-        write_silver(spark, Bronze.read(spark, source_dir), store)
-        write_gold(spark, store)
-        spark.createDataFrame([(stamp,)], "value string").coalesce(1).write.mode("overwrite").text(
-            store.path("_meta", BUILD_STAMP)
-        )
+    with _build_lock(store.root):
+        if _stamp(store) != stamp:
+            write_silver(spark, Bronze.read(spark, source_dir), store)
+            write_gold(spark, store)
+            spark.createDataFrame([(stamp,)], "value string").coalesce(1).write.mode("overwrite").text(
+                store.path("_meta", BUILD_STAMP)
+            )
     return built_tables(store)
 
 

@@ -59,12 +59,6 @@ def _clustered(df: DataFrame) -> DataFrame:
     return df.repartitionByRange(F.col("bank_code"), F.col("txn_year"), F.col("row_hash"))
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> None:
-    """Use the cluster's checkpoint folder; name one only when none is set."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(fallback)
-
-
 class LedgerTable:
     """The silver ledger stored under ``store`` as ``layer/name``."""
 
