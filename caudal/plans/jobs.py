@@ -397,8 +397,8 @@ def _ingest_csv(spark: SparkSession, source_dir: str, spec) -> DataFrame:
     store = TableStore.for_source(spark, source_dir)
     rows, rejected = st.statement_rows(_listing(spark, source_dir), spec)
     store.write(st.rejected_files_report(rejected), "quarantine", f"{spec.table}_files")
-    store.write(rows, "bronze", spec.table)
-    return store.read("bronze", spec.table, list(bronze_schema(spec).fieldNames()))
+    store.write(rows, "bronze", store.bronze_table(spec.table))
+    return store.read("bronze", store.bronze_table(spec.table), list(bronze_schema(spec).fieldNames()))
 
 
 def ingest_scotia_files(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -418,8 +418,8 @@ def render_workbook_cells(spark: SparkSession, source_dir: str) -> DataFrame:
 def ingest_itau_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Turn the statement sheet of every workbook into bronze itau rows."""
     store = TableStore.for_source(spark, source_dir)
-    store.write(wb.workbook_rows(read_table(spark, source_dir, "itau_cells")), "bronze", ITAU.table)
-    return store.read("bronze", ITAU.table, list(bronze_schema(ITAU).fieldNames()))
+    store.write(wb.workbook_rows(read_table(spark, source_dir, "itau_cells")), "bronze", store.bronze_table(ITAU.table))
+    return store.read("bronze", store.bronze_table(ITAU.table), list(bronze_schema(ITAU).fieldNames()))
 
 
 def select_changed_files(spark: SparkSession, source_dir: str) -> DataFrame:

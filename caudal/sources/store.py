@@ -69,6 +69,15 @@ class TableStore:
         jpath = jvm.org.apache.hadoop.fs.Path(path)
         jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
 
+    def bronze_source(self) -> str:
+        """The bronze layer folder, laid out as a source folder
+        (``<table>.parquet``), so every job can read the tables loaded here."""
+        return self.path("bronze", "").rstrip("/")
+
+    def bronze_table(self, table: str) -> str:
+        """Name under the bronze layer of a bronze table."""
+        return f"{table}.parquet"
+
     def checkpoint_dir(self, name: str) -> str:
         """Folder for streaming progress of job ``name``.
 

@@ -199,3 +199,14 @@ def test_jsonl_round_trip(spark, sf001, scratch):
         with open(next(os.path.join(path, f) for f in sorted(os.listdir(path)) if f.endswith(".json")), encoding="utf-8") as fh:
             first = fh.readline()
         assert all(f'"{c}"' in first for c in bronze_schema(spec).fieldNames())
+
+
+def test_loaded_bronze_layer_is_a_source_folder(spark, sf001, scratch):
+    from caudal.plans import jobs
+    from caudal.sources.store import TableStore
+
+    store = TableStore(spark, os.path.join(scratch, "bronze-chain"))
+    sinks.load_bronze(Bronze.read(spark, sf001), store)
+    rebuilt = jobs.build_monthly_cashflow(spark, store.bronze_source())
+    direct = jobs.build_monthly_cashflow(spark, sf001)
+    assert sorted(rebuilt.collect()) == sorted(direct.collect())
