@@ -89,7 +89,11 @@ def statement_rows(files: DataFrame, spec: BankSpec, load_time: dt.datetime = DE
     parsed = file_lines(bank_files(files, spec), spec)
     rejected = parsed.filter(F.size("missing") > 0).select("path", "missing")
     good = parsed.filter(F.size("missing") == 0)
-    exploded = good.select("path", "header", F.inline(F.transform("lines", parse_fields)))
+    # A file arrives as one value, so it is split into lines in one task;
+    # the lines are then spread by (path, line number) before parsing, so a
+    # file holding a large share of all rows is parsed by many tasks.
+    lines = good.select("path", "header", F.posexplode("lines").alias("_pos", "line")).repartition("path", "_pos")
+    exploded = lines.select("path", "header", F.inline(F.array(parse_fields(F.col("line")))))
     cols = [
         F.try_element_at(fields_array(), F.array_position("header", c).cast("int")).alias(c)
         for c in spec.columns
