@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from caudal.operators import marts
-from caudal.operators.normalize import SILVER_COLUMNS, dedup_latest, drop_undated, row_hashes, standardize
+from caudal.operators.normalize import SILVER_COLUMNS, dedup_latest, row_hashes
 from caudal.operators.transfers import classify_movements
 from caudal.sources.bronze import Bronze
 
@@ -16,12 +16,17 @@ def silver_ledger(bronze: Bronze) -> DataFrame:
     """De-duplicated, classified movements of all banks.
 
     Transfer matches depend only on bank, date and amounts, which rows sharing
-    a hash share. The match keys are therefore taken straight from the dated
-    bronze rows (a narrow scan reduced by partial aggregation), and the
-    de-duplication window, the one wide step on full rows, runs once.
+    a hash share. So the labels are computed on a narrow table of one
+    (hash, bank, date, amounts) row per hash, reduced map-side from the dated
+    rows, and joined back on the hash. The de-duplication window already
+    partitions the full rows by hash, so the wide rows are shuffled once;
+    only narrow key columns travel through the transfer joins.
     """
-    dated = drop_undated(standardize(bronze))
-    return classify_movements(dedup_latest(row_hashes(bronze)), key_source=dated).select(*SILVER_COLUMNS)
+    hashed = row_hashes(bronze)
+    dedup = dedup_latest(hashed)
+    per_hash = hashed.select("row_hash", "bank_code", "transaction_date", "debit_amount", "credit_amount").distinct()
+    labels = classify_movements(per_hash).select("row_hash", "movement_type")
+    return dedup.join(labels, "row_hash", "inner").select(*SILVER_COLUMNS)
 
 
 @dataclass
