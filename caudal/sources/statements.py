@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.sources.bronze import BankSpec
@@ -51,6 +51,22 @@ def file_name(path: Column) -> Column:
     return F.element_at(F.split(path, "/"), -1)
 
 
+def landing_listing(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Listing of the files under ``landing_root`` (the folder holding
+    ``landing/``), shaped like the statement listing: ``path`` relative to
+    the root, ``modification_time``, ``length`` and raw ``content``.
+
+    Spark's ``binaryFile`` source reads each file as one row, in parallel.
+    """
+    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing_root.rstrip("/"))
+    return raw.select(
+        F.regexp_extract("path", r"(landing/.*)$", 1).alias("path"),
+        F.col("modificationTime").alias("modification_time"),
+        "length",
+        "content",
+    )
+
+
 def bank_files(listing: DataFrame, spec: BankSpec) -> DataFrame:
     """Listing rows of the bank's landing folder with its exact file suffix."""
     return listing.filter(F.col("path").startswith(spec.landing_prefix) & F.col("path").endswith(spec.file_suffix))

@@ -210,3 +210,21 @@ def test_loaded_bronze_layer_is_a_source_folder(spark, sf001, scratch):
     rebuilt = jobs.build_monthly_cashflow(spark, store.bronze_source())
     direct = jobs.build_monthly_cashflow(spark, sf001)
     assert sorted(rebuilt.collect()) == sorted(direct.collect())
+
+
+def test_landing_folder_reads_like_the_listing(spark, scratch):
+    from caudal.sources.statements import landing_listing
+
+    rows, listing = _made_up_listing(spark)
+    root = os.path.join(scratch, "landing-root")
+    for path, _, _, content in rows:
+        full = os.path.join(root, path)
+        os.makedirs(os.path.dirname(full), exist_ok=True)
+        with open(full, "wb") as fh:
+            fh.write(bytes(content))
+    from_folder = landing_listing(spark, root)
+    assert sorted(r.path for r in from_folder.collect()) == sorted(p for p, *_ in rows)
+    for spec in (SCOTIA, BBVA):
+        a, _ = statement_rows(from_folder, spec)
+        b, _ = statement_rows(listing, spec)
+        assert sorted(a.drop("_sdc_batched_at").collect()) == sorted(b.drop("_sdc_batched_at").collect())
