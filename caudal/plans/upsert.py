@@ -100,6 +100,12 @@ class LedgerTable:
         a small DataFrame built from collected rows.
         """
         new_rows = new_rows.select(*HASHED_COLUMNS)
+        if not self.exists():
+            # Nothing stored yet: the merge is a build over the batch alone.
+            first = classify_movements(dedup_latest(new_rows)).select(*SILVER_COLUMNS)
+            self.replace(first)
+            touched = self.read().select("bank_code", year_text("transaction_date").alias("txn_year")).distinct().collect()
+            return self.spark.createDataFrame(touched, "bank_code string, txn_year string")
         bounds = new_rows.agg(F.min("transaction_date").alias("lo"), F.max("transaction_date").alias("hi")).first()
         if bounds["lo"] is None:
             return self.spark.createDataFrame([], "bank_code string, txn_year string")
