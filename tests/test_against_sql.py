@@ -12,7 +12,7 @@ import pytest
 
 from caudal.plans import duckdb_sql as S
 from caudal.plans import jobs
-from oracle import assert_same_rows, duck_connect
+from sql_compare import assert_same_rows, duck_connect
 
 PAIRS = {
     "standardize_itau": S.STANDARDIZE_ITAU_SQL,

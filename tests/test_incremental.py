@@ -16,7 +16,7 @@ from caudal.sources.bronze import BANKS, Bronze
 from caudal.sources.store import TableStore
 from caudal.streaming.ledger import LedgerUpsert, MonthlyTable, bronze_streams, start_ledger_upsert
 from caudal.operators import marts
-from oracle import rows_of_spark
+from sql_compare import rows_of_spark
 
 UTC = dt.timezone.utc
 
