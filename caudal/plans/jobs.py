@@ -22,7 +22,7 @@ from caudal.operators import quality as qa
 from caudal.operators import reports as rp
 from caudal.operators import transfers as tr
 from caudal.plans import layers as ly
-from caudal.plans.ledger import Layers, layers_from_bronze, silver_ledger
+from caudal.plans.ledger import Layers, layers_from_bronze
 from caudal.sources import landing, sinks
 from caudal.sources import statements as st
 from caudal.sources import workbooks as wb
@@ -142,13 +142,6 @@ def transfer_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- layer builds
 
-SILVER_TABLE = "stg_movimientos"
-
-
-def _silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver_ledger(Bronze.read(spark, source_dir))
-
-
 def _layers(spark: SparkSession, source_dir: str) -> Layers:
     return layers_from_bronze(spark, source_dir)
 
