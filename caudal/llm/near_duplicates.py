@@ -86,7 +86,7 @@ def signature_bands(shingles: np.ndarray) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, a digest of the shingle set (null without shingles) and its bands."""
+    """doc_id, tie (a hash of the text), n_shingles, a digest of the shingle set (null without shingles) and its bands."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = _WordHashes()
@@ -95,17 +95,18 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
             yield pd.DataFrame(
                 {
                     "doc_id": batch["doc_id"].astype("Int64"),
+                    "tie": batch["tie"],
                     "n_shingles": [len(s) for s in sets],
                     "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
                     "bands": [signature_bands(s) if len(s) else None for s in sets],
                 }
             )
 
-    return _bytes(docs).mapInPandas(sketch, "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>")
+    return _bytes(docs).mapInPandas(sketch, "doc_id bigint, tie bigint, n_shingles bigint, digest binary, bands array<bigint>")
 
 
 def _bytes(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+    return docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"), F.xxhash64("text").alias("tie"))
 
 
 def _sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
@@ -202,10 +203,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         rows.drop("bands")
         .join(named, "digest", "left")
         .withColumn("component_id", F.coalesce("component", "doc_id"))
-        .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()).alias("kept"))
+        .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()).alias("kept"), "tie")
     )
 
 
+def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document left of each component; of fully equal rows one stays."""
+    order = (F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), F.xxhash64("text").alias("tie"))
+    kept = near_duplicates(docs, words, percent).where("kept").select(order[0], "tie")
+    return docs.select(F.struct("*").alias("row"), *order).join(kept, ["id", "tie"], "left_semi").dropDuplicates(["id", "tie"]).select("row.*")
+
+
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Components of documents that share four fifths of their four-word shingles."""
-    return near_duplicates(read_table(spark, sf_dir, "documents"), words=4, percent=80)
+    return near_duplicates(read_table(spark, sf_dir, "documents"), words=4, percent=80).drop("tie")
