@@ -25,6 +25,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from caudal.llm.common import read_table, stored
 from caudal.llm.suffix_array import equal_to_previous, suffix_array
@@ -201,7 +202,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     return docs.join(spans, ["id", "tie"], "left").select("row", F.octet_length("data").cast("long").alias("n_bytes"), cut("data", "spans").alias("cut")).select("row", "n_bytes", "cut.*")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def as_text(kept: pd.Series) -> pd.Series:
     """Bytes as text, without characters that were cut in two."""
     return kept.map(lambda data: data.decode("utf-8", "ignore"))
