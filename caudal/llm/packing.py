@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.llm.common import read_table
+from caudal.llm.common import read_table, stored
 
 LENGTH = 1024
 END_ID = 0
@@ -148,7 +148,8 @@ def pack(pieces: DataFrame) -> DataFrame:
 
 def packed(docs: DataFrame, tokenizer_path: str, with_ids: bool = False) -> DataFrame:
     groups = 1 + docs.count() // GROUP_DOCS
-    return pack(tokenised_pieces(docs, tokenizer_path, groups, with_ids)).drop("group", "tie")
+    # kept, as full pieces and remainders are read apart from each other
+    return pack(stored(tokenised_pieces(docs, tokenizer_path, groups, with_ids))).drop("group", "tie")
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
