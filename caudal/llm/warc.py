@@ -105,15 +105,17 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
     archives = 1 + total // archive_bytes
     build_index(pages, archives).write.parquet(f"{folder}/index")
     index = spark.read.parquet(f"{folder}/index")
-    # only revisits need to be looked up: every other page is a response
-    revisits = index.where("record_type = 'revisit'").select(F.col("page_id").alias("id"), F.col("payload_digest").alias("digest"), "refers_to").distinct()
-    rows = _pages(pages, archives)
+    # revisits are marked by rows without a page that travel to the same archive, so pages move once and need no join
+    marks = index.where("record_type = 'revisit'").select("page_id", "payload_digest", "archive", "refers_to").distinct()
+    rows = _pages(pages, archives).unionByName(marks.withColumn("mark", F.lit(True)), allowMissingColumns=True)
+    same = Window.partitionBy("archive", "page_id", "payload_digest")
     revisit = F.col("refers_to").isNotNull()
     (
-        rows.join(revisits, (rows.page_id == revisits.id) & (rows.payload_digest == revisits.digest), "left")
+        rows.repartition(archives, "archive")
+        .withColumn("refers_to", F.max("refers_to").over(same))
+        .where("mark is null")
         .withColumn("record_type", F.when(revisit, F.lit("revisit")).otherwise(F.lit("response")))
         .withColumn("record", F.concat(record_header(), F.when(revisit, F.lit("")).otherwise(F.col("html"))))
-        .repartition(archives, "archive")
         .sortWithinPartitions(*ORDER)
         .select("archive", "record")
         .write.partitionBy("archive")
