@@ -147,9 +147,10 @@ def _may_link(percent: int):
 
 def linked_sets(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """node and root for the nodes of ``classes`` (node, digest, n, bands) that have a link."""
-    posted = classes.select("node", "n", F.posexplode("bands").alias("band", "value")).select("node", "n", (F.col("band") % 4).alias("turn"), F.xxhash64("band", "value").alias("bucket"), F.col("n").alias("common"))
+    posted = classes.select("node", F.posexplode("bands").alias("band", "value")).select("node", F.xxhash64("band", "value").alias("bucket"))
     shared = posted.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").drop("size")
-    members = stored(posted.join(shared, "bucket"))
+    sizes = classes.select("node", "n", F.col("n").alias("common"))
+    members = stored(posted.join(shared, "bucket").join(sizes, "node").withColumn("turn", F.pmod("bucket", F.lit(4))))
     nodes = members.select("node").distinct()
     sets = stored(_sets(docs, classes.join(nodes, "node", "left_semi").select("node", "digest"), words))
     count = nodes.count()
