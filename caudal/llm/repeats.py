@@ -99,7 +99,8 @@ def _segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for run in sorted(runs, key=lambda r: r["first"]):
                 anchor, first, last = run["anchor"], run["first"], run["last"]
                 cuts = [(anchor, first, last)]
-                if run["frequent"]:
+                whole = (anchor, data[first : last + LENGTH])
+                if run["frequent"] and seen.setdefault(whole, (doc, tie, first)) == (doc, tie, first):
                     cuts = [(int.from_bytes(hashlib.blake2b(data[i : i + LENGTH], digest_size=8).digest(), "little", signed=True), i, i) for i in range(first, last + 1)]
                 for key, start, end in cuts:
                     text = data[start : end + LENGTH]
