@@ -81,7 +81,7 @@ def raw_reading(c: Column | str) -> Column:
     """
     c = _col(c)
     text = F.replace(F.replace(c, F.lit(" "), F.lit("")), F.lit(","), F.lit("."))
-    return F.when(text.rlike(PLAIN_NUMBER_RE), text.try_cast(MONEY))
+    return F.when(text.rlike(PLAIN_NUMBER_RE), text.try_cast("decimal(28,6)"))
 
 
 def raw_has_text(c: Column | str) -> Column:

@@ -202,15 +202,16 @@ def quarantine_rows(bronze: Bronze) -> DataFrame:
     # winning group per hash is found with the partial-limited window, and
     # every occurrence but the winner's is emitted again from the counts.
     # Rows tied on every ordering key carry equal ledger columns; the raw
-    # date text (which may spell the same day differently) settles which
+    # date text (which may spell the same day differently) and a missing against
+    # an empty description settle which
     # physical row counts as kept.
-    keys = ["row_hash", "ingested_at", "source_file", "account_id_raw", "value_date", "balance_amount", "_raw_fecha"]
+    keys = ["row_hash", "ingested_at", "source_file", "account_id_raw", "value_date", "balance_amount", "_raw_fecha", "description"]
     groups = (
         with_row_hash(drop_undated(kept))
-        .groupBy(*keys, "bank_code", "_raw_file", "_raw_loaded", "description")
+        .groupBy(*keys, "bank_code", "_raw_file", "_raw_loaded")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    w = Window.partitionBy("row_hash").orderBy(*latest_first(), F.col("_raw_fecha").asc_nulls_first())
+    w = Window.partitionBy("row_hash").orderBy(*latest_first(), F.col("_raw_fecha").asc_nulls_first(), F.col("description").asc_nulls_first())
     winners = groups.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).select(
         *keys, F.lit(1).alias("_won")
     )

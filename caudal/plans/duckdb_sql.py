@@ -391,8 +391,8 @@ BRONZE_TOTALS_SQL = STANDARDIZED_SQL + f""", kept as (
          debito, credito
   from kept
 ), readings as (
-  select *, case when regexp_full_match(d, '[+-]?[0-9]+([.][0-9]+)?') then try_cast(d as decimal(18,6)) end as dv,
-            case when regexp_full_match(c, '[+-]?[0-9]+([.][0-9]+)?') then try_cast(c as decimal(18,6)) end as cv
+  select *, case when regexp_full_match(d, '[+-]?[0-9]+([.][0-9]+)?') then try_cast(d as decimal(28,6)) end as dv,
+            case when regexp_full_match(c, '[+-]?[0-9]+([.][0-9]+)?') then try_cast(c as decimal(28,6)) end as cv
   from raw
 )
 select bank_code, year_month, count(*)::bigint as rows, coalesce(sum(dv), 0) as debit_total, coalesce(sum(cv), 0) as credit_total,
@@ -553,7 +553,7 @@ QUARANTINE_REJECTED_ROWS_SQL = STANDARDIZED_SQL + f""", raw_kept as (
                                  coalesce(description, ''), coalesce(cast(debit_amount as varchar), ''),
                                  coalesce(cast(credit_amount as varchar), '')))
       order by _sdc_batched_at desc, _sdc_filename desc, account_id_raw asc nulls first,
-               value_date asc nulls first, balance_amount asc nulls first, fecha asc nulls first) as rn
+               value_date asc nulls first, balance_amount asc nulls first, fecha asc nulls first, description asc nulls first) as rn
   from raw_kept where d is not null
 )
 select 'itau' as bank_code, 'balance_row' as reason, _sdc_filename, _sdc_batched_at, fecha, concepto as description

@@ -143,17 +143,18 @@ def transfer_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- layer builds
 
 def _layers(spark: SparkSession, source_dir: str) -> Layers:
-    return layers_from_bronze(spark, source_dir)
+    """Gold tables over the stored ledger."""
+    return Layers(silver=_ledger(spark, source_dir))
 
 
 def build_silver_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild and write the silver ledger ``stg_movimientos`` in full."""
-    store = TableStore.for_source(spark, source_dir)
+    store = TableStore.for_source(spark, source_dir).new_build()
     return ly.write_silver(spark, Bronze.read(spark, source_dir), store)
 
 
 def _build_gold(spark: SparkSession, source_dir: str, name: str, df: DataFrame, columns: list[str]) -> DataFrame:
-    store = TableStore.for_source(spark, source_dir)
+    store = TableStore.for_source(spark, source_dir).new_build()
     store.write(df.select(*columns), "gold", name)
     return store.read("gold", name, columns)
 
@@ -176,7 +177,7 @@ def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_monthly_cashflow(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flagship: monthly cash flow per bank, net of own-account transfers."""
-    return _build_gold(spark, source_dir, "agg_monthly_cashflow", _layers(spark, source_dir).monthly, MONTHLY_COLUMNS)
+    return _build_gold(spark, source_dir, "agg_monthly_cashflow", layers_from_bronze(spark, source_dir).monthly, MONTHLY_COLUMNS)
 
 
 def build_monthly_cashflow_total(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -204,13 +205,16 @@ def build_yearly_cashflow(spark: SparkSession, source_dir: str) -> DataFrame:
 def materialize_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild silver then gold as stored tables, test them, count them back."""
     store = TableStore.for_source(spark, source_dir)
-    return ly.materialize_layers(spark, Bronze.read(spark, source_dir), store)
+    label, build = ly.source_fingerprint(spark, source_dir), store.new_build()
+    counts = ly.materialize_layers(spark, Bronze.read(spark, source_dir), build)
+    store.publish(label, build)
+    return counts
 
 
 def _stored_layers(spark: SparkSession, source_dir: str) -> tuple[TableStore, qa.BuiltTables]:
     """Stored silver and gold tables of ``source_dir`` (built when stale)."""
-    store = TableStore.for_source(spark, source_dir)
-    return store, ly.ensure_built(spark, source_dir, store)
+    build = ly.ensure_built(spark, source_dir, TableStore.for_source(spark, source_dir))
+    return build, ly.built_tables(build)
 
 
 def _ledger(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -341,7 +345,7 @@ def term_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fee_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cy.fee_cycles(_ledger(spark, source_dir)).orderBy(*cy.latest_pair_order())
+    return cy.fee_cycles(_ledger(spark, source_dir))
 
 
 def open_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -387,7 +391,7 @@ def _listing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _ingest_csv(spark: SparkSession, source_dir: str, spec) -> DataFrame:
-    store = TableStore.for_source(spark, source_dir)
+    store = TableStore.for_source(spark, source_dir).new_build()
     rows, rejected = st.statement_rows(_listing(spark, source_dir), spec)
     store.write(st.rejected_files_report(rejected), "quarantine", f"{spec.table}_files")
     store.write(rows, "bronze", store.bronze_table(spec.table))
@@ -410,7 +414,7 @@ def render_workbook_cells(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ingest_itau_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Turn the statement sheet of every workbook into bronze itau rows."""
-    store = TableStore.for_source(spark, source_dir)
+    store = TableStore.for_source(spark, source_dir).new_build()
     store.write(wb.workbook_rows(read_table(spark, source_dir, "itau_cells")), "bronze", store.bronze_table(ITAU.table))
     return store.read("bronze", store.bronze_table(ITAU.table), list(bronze_schema(ITAU).fieldNames()))
 
@@ -421,19 +425,23 @@ def select_changed_files(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def export_raw_jsonl(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw records of every bank as JSON Lines under the store's export folder."""
-    store = TableStore.for_source(spark, source_dir)
+    store = TableStore.for_source(spark, source_dir).new_build()
     return sinks.export_raw_jsonl(Bronze.read(spark, source_dir), store.path("exports", "raw_jsonl"))
 
 
 def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Filter each bank's extracted records and replace its bronze table."""
-    return sinks.load_bronze(Bronze.read(spark, source_dir), TableStore.for_source(spark, source_dir))
+    """Filter each bank's extracted records and write its bronze table, published as ``bronze``."""
+    store = TableStore.for_source(spark, source_dir)
+    build = store.new_build()
+    counts = sinks.load_bronze(Bronze.read(spark, source_dir), build)
+    store.publish("bronze", build)
+    return counts
 
 
 def quarantine_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze rows that never reach the ledger, with the reason; written to
     the quarantine layer."""
-    store = TableStore.for_source(spark, source_dir)
+    store = TableStore.for_source(spark, source_dir).new_build()
     store.write(nz.quarantine_rows(Bronze.read(spark, source_dir)), "quarantine", "rejected_rows")
     return store.read(
         "quarantine", "rejected_rows", ["bank_code", "reason", "_sdc_filename", "_sdc_batched_at", "fecha", "description"]

@@ -8,6 +8,7 @@ lineage: a lost executor later recomputes from the table, not from bronze.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import threading
 
@@ -119,32 +120,22 @@ def materialize_layers(spark: SparkSession, bronze: Bronze, store: TableStore) -
 
 # ---------------------------------------------------------------- reading built layers
 
-BUILD_STAMP = "_build_stamp"
 # Version of the stored layout; a change forces a rebuild of stored layers.
-LAYOUT_VERSION = "layers-v1"
+LAYOUT_VERSION = "layers-v2"
 
 
 def source_fingerprint(spark: SparkSession, source_dir: str) -> str:
-    """Size and modification time of every bronze input, as one string."""
+    """Digest over name, size and modification time of every bronze input file."""
     from caudal.sources.bronze import BRONZE_TABLES, table_path
 
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
+    parts = [LAYOUT_VERSION]
     for table in BRONZE_TABLES:
         path = jvm.org.apache.hadoop.fs.Path(table_path(source_dir, table))
-        fs = path.getFileSystem(conf)
-        size = fs.getContentSummary(path).getLength()
-        mtime = max(int(st.getModificationTime()) for st in fs.listStatus(path))
-        parts.append(f"{table}:{size}:{mtime}")
-    return LAYOUT_VERSION + "|" + ";".join(parts)
-
-
-def _stamp(store: TableStore) -> str | None:
-    if not store.exists("_meta", BUILD_STAMP):
-        return None
-    row = store.spark.read.text(store.path("_meta", BUILD_STAMP)).first()
-    return row.value if row else None
+        files = path.getFileSystem(conf).listStatus(path)
+        parts += sorted(f"{table}:{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}" for f in files)
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:24]
 
 
 _BUILD_LOCKS: dict[str, threading.Lock] = {}
@@ -156,23 +147,23 @@ def _build_lock(root: str) -> threading.Lock:
         return _BUILD_LOCKS.setdefault(root, threading.Lock())
 
 
-def ensure_built(spark: SparkSession, source_dir: str, store: TableStore) -> qa.BuiltTables:
-    """The stored layers built from ``source_dir``, rebuilt only if stale.
+def ensure_built(spark: SparkSession, source_dir: str, store: TableStore) -> TableStore:
+    """The newest complete build of ``source_dir``, built first where there is none for its present files.
 
     Reports read these tables, as they would read a warehouse, instead of
-    re-deriving the ledger from bronze each time. The build is redone when
-    the bronze inputs' fingerprint differs from the one stored with it; jobs
-    running in threads of one application wait for a single build.
+    re-deriving the ledger from bronze each time. Threads of one application
+    wait for a single build; another application may build the same at once,
+    and either result is complete.
     """
-    stamp = source_fingerprint(spark, source_dir)
+    label = source_fingerprint(spark, source_dir)
     with _build_lock(store.root):
-        if _stamp(store) != stamp:
-            write_silver(spark, Bronze.read(spark, source_dir), store)
-            write_gold(spark, store)
-            spark.createDataFrame([(stamp,)], "value string").coalesce(1).write.mode("overwrite").text(
-                store.path("_meta", BUILD_STAMP)
-            )
-    return built_tables(store)
+        build = store.published(label)
+        if build is None:
+            build = store.new_build()
+            write_silver(spark, Bronze.read(spark, source_dir), build)
+            write_gold(spark, build)
+            store.publish(label, build)
+    return build
 
 
 def gold_table(store: TableStore, name: str) -> DataFrame:

@@ -17,6 +17,7 @@ ledger. The merge is exact: the result equals a full rebuild over all loads.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,10 +74,7 @@ class LedgerTable:
         return self.store.exists(self.layer, self.name)
 
     def _stored(self) -> DataFrame:
-        schema = silver_schema(self.spark)
-        if not self.exists():
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+        return self.spark.read.schema(silver_schema(self.spark)).parquet(self.path)
 
     def read(self) -> DataFrame:
         """The ledger with its declared columns, in order."""
@@ -100,6 +98,7 @@ class LedgerTable:
         a small DataFrame built from collected rows.
         """
         new_rows = new_rows.select(*HASHED_COLUMNS)
+        self._finish_merges()
         if not self.exists():
             # Nothing stored yet: the merge is a build over the batch alone.
             first = classify_movements(dedup_latest(new_rows)).select(*SILVER_COLUMNS)
@@ -154,13 +153,28 @@ class LedgerTable:
     def _replace_partitions(self, rows: DataFrame) -> None:
         """Stage ``rows`` (which read the table) as Parquet, then overwrite
         their partitions from the staged copy, so the table is never read
-        while it is replaced; the staging folder is removed afterwards."""
-        staging = self.store.path("_staging", f"{self.name}-{uuid.uuid4().hex}")
+        while it is replaced. The copy goes only once the table holds its
+        rows; after a failure the next merge finishes the overwrite first."""
+        name = f"{self.name}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        staging = self.store.path(f"_staging/{self.layer}", name)
         rows.write.parquet(staging)
-        try:
-            self._write_partitions(self.spark.read.schema(silver_schema(self.spark)).parquet(staging))
-        finally:
-            self.store.remove_own(staging)
+        self._apply(staging)
+        self.store.remove_own(staging)
+
+    def _apply(self, staging: str) -> None:
+        self._write_partitions(self.spark.read.schema(silver_schema(self.spark)).parquet(staging))
+        fs, done = self.store._folder(f"{staging}/_APPLIED")
+        fs.create(done, True).close()
+
+    def _finish_merges(self) -> None:
+        """Overwrite from complete staged copies that an earlier merge left behind when it failed."""
+        fs, folder = self.store._folder(self.store.path("_staging", self.layer))
+        if fs.exists(folder):
+            for name in sorted(s.getPath().getName() for s in fs.listStatus(folder)):
+                staging = self.store.path(f"_staging/{self.layer}", name)
+                has = lambda marker: fs.exists(self.store._folder(f"{staging}/{marker}")[1])
+                if name.startswith(f"{self.name}-") and has("_SUCCESS") and not has("_APPLIED"):
+                    self._apply(staging)
 
 
 def _rows_with_amounts(rows: DataFrame, amounts: DataFrame) -> DataFrame:

@@ -17,28 +17,23 @@ from pyspark.sql import functions as F
 
 from caudal.sources.bronze import BankSpec
 
-# Most fields a statement line may hold; later fields are ignored.
-MAX_FIELDS = 64
-
 # Accented letters and their plain forms, for header-name normalisation.
 ACCENTED = "áàâäãåéèêëíìîïóòôöõúùûüñç"
 PLAIN = "aaaaaaeeeeiiiiooooouuuunc"
 
 DEFAULT_LOAD_TIME = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
-_CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
-_FIELDS_SCHEMA = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
+# A comma and the field behind it: in double quotes, where a doubled quote stands for one, or up to the next comma.
+_FIELD = r',(?:"[^"]*(?:""[^"]*)*"[^,]*|[^,]*)'
 
 
 def parse_fields(line: Column) -> Column:
-    """Struct ``f0 .. f63`` of the comma-separated, double-quote-quoted fields
-    of a line. Empty fields are NULL; other text is kept exactly."""
-    return F.from_csv(line, _FIELDS_SCHEMA, _CSV_OPTIONS)
-
-
-def fields_array(prefix: str = "f") -> Column:
-    """The parsed fields (columns ``f0 .. f63``) as one array."""
-    return F.array(*[F.col(f"{prefix}{i}") for i in range(MAX_FIELDS)])
+    """Array of a line's comma-separated, double-quote-quoted fields, however
+    many. Empty fields are NULL; other text is kept exactly."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(0))
+    text = lambda f: F.substring(f, F.lit(2), F.length(f))
+    plain = lambda f: F.replace(F.substring(f, F.lit(3), F.length(f) - 3), F.lit('""'), F.lit('"'))
+    return F.transform(fields, lambda f: F.when(f.rlike(r'(?s)^,".*"$') & (F.length(f) > 2), plain(f)).otherwise(F.nullif(text(f), F.lit(""))))
 
 
 def normalise_header(name: Column) -> Column:
@@ -78,7 +73,7 @@ def file_lines(files: DataFrame, spec: BankSpec) -> DataFrame:
     Columns: ``path``, ``header`` (normalised names), ``missing`` (required
     names the header lacks) and ``lines`` (non-empty lines after the header).
 
-    Parsed fields come out of a generator (``inline``), so later filters and
+    Parsed fields come out of a generator (``explode``), so later filters and
     projections refer to plain columns and never re-run the parser.
     """
     text = F.regexp_replace(F.decode(F.col("content"), "UTF-8"), "^\ufeff", "")
@@ -86,11 +81,11 @@ def file_lines(files: DataFrame, spec: BankSpec) -> DataFrame:
     header_line = F.try_element_at("_lines", F.lit(spec.preamble_lines + 1))
     per_file = split.select(
         "path",
-        F.filter(F.slice("_lines", spec.preamble_lines + 2, 1 << 30), lambda x: x != "").alias("lines"),
-        F.inline(F.array(parse_fields(header_line))),
+        F.filter(F.slice("_lines", F.lit(spec.preamble_lines + 2), F.size("_lines")), lambda x: x != "").alias("lines"),
+        F.explode(F.array(parse_fields(header_line))).alias("names"),
     )
     required = F.array(*[F.lit(c) for c in spec.columns])
-    with_header = per_file.select("path", "lines", F.transform(fields_array(), normalise_header).alias("header"))
+    with_header = per_file.select("path", "lines", F.transform("names", normalise_header).alias("header"))
     return with_header.withColumn(
         "missing", F.filter(required, lambda c: ~F.coalesce(F.array_contains(F.col("header"), c), F.lit(False)))
     )
@@ -109,9 +104,9 @@ def statement_rows(files: DataFrame, spec: BankSpec, load_time: dt.datetime = DE
     # the lines are then spread by (path, line number) before parsing, so a
     # file holding a large share of all rows is parsed by many tasks.
     lines = good.select("path", "header", F.posexplode("lines").alias("_pos", "line")).repartition("path", "_pos")
-    exploded = lines.select("path", "header", F.inline(F.array(parse_fields(F.col("line")))))
+    exploded = lines.select("path", "header", F.explode(F.array(parse_fields(F.col("line")))).alias("fields"))
     cols = [
-        F.try_element_at(fields_array(), F.array_position("header", c).cast("int")).alias(c)
+        F.try_element_at("fields", F.array_position("header", c).cast("int")).alias(c)
         for c in spec.columns
     ]
     rows = exploded.select(

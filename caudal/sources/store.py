@@ -4,6 +4,11 @@ Layers (bronze, silver, gold, quarantine, ...) are folders of Parquet tables
 under one root. The root defaults to the session's ``spark.sql.warehouse.dir``
 (shared storage on a cluster), with one namespace per source dataset so that
 loads from different sources never overwrite each other.
+
+Jobs that run at once share a store. Each therefore writes a build of its own,
+``<root>/builds/<build>/<layer>/<table>``, which nothing changes afterwards, and
+publishes it last by adding one empty file. Readers find the newest published
+build once and read all its layers, so they never meet a half-written table.
 """
 
 from __future__ import annotations
@@ -11,6 +16,8 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +41,28 @@ class TableStore:
         base = spark.conf.get("spark.sql.warehouse.dir")
         return cls(spark, f"{base.rstrip('/')}/caudal/{_namespace(source_dir)}")
 
+    def new_build(self) -> TableStore:
+        """A store for one build; its name sorts by time."""
+        return TableStore(self.spark, f"{self.root}/builds/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+    def _folder(self, path: str):
+        """The file system of ``path`` and the path in its terms."""
+        jpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+    def publish(self, label: str, build: TableStore) -> None:
+        """Make ``build`` visible under ``label``; builds published at once don't undo each other."""
+        fs, marker = self._folder(f"{self.root}/published/{label}/{os.path.basename(build.root)}")
+        fs.create(marker, True).close()
+
+    def published(self, label: str) -> TableStore | None:
+        """The newest build published under ``label``, if any."""
+        fs, folder = self._folder(f"{self.root}/published/{label}")
+        if not fs.exists(folder):
+            return None
+        builds = [status.getPath().getName() for status in fs.listStatus(folder)]
+        return TableStore(self.spark, f"{self.root}/builds/{max(builds)}") if builds else None
+
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
@@ -56,18 +85,15 @@ class TableStore:
         return df.select(*columns) if columns else df
 
     def exists(self, layer: str, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs, jpath = self._folder(self.path(layer, name))
         return fs.exists(jpath)
 
     def remove_own(self, path: str) -> None:
         """Delete a staging folder this store created during the current job."""
         if not path.startswith(f"{self.root}/_staging/"):
             raise ValueError(f"refusing to remove {path}: not a staging folder of this store")
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+        fs, jpath = self._folder(path)
+        fs.delete(jpath, True)
 
     def bronze_source(self) -> str:
         """The bronze layer folder, laid out as a source folder

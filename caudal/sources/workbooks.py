@@ -20,10 +20,17 @@ STATEMENT_SHEET = "Estado de Cuenta"
 HEADER_ROW = 7
 
 
-# Most fractional digits a double needs to be written back exactly.
+# Fractional digits that are tried before the double's own text is spelled out.
 MAX_FRACTION_DIGITS = 17
 
 
+def _without_exponent(text: Column) -> Column:
+    """``1.25E-4`` as ``0.000125``: the point moves, the digits stay."""
+    part = lambda i: F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E-(\d+)$", i)
+    zeros = F.repeat(F.lit("0"), part(4).try_cast("int") - 1)
+    return F.when(text.contains("E-"), F.concat(part(1), F.lit("0."), zeros, part(2), F.regexp_replace(part(3), "^0$", ""))).otherwise(text)
+
+
 def number_text(x: Column) -> Column:
     """Text of a numeric cell.
 
@@ -37,7 +44,7 @@ def number_text(x: Column) -> Column:
             F.when(F.format_string(f"%.{k}f", x).try_cast("double") == x, F.format_string(f"%.{k}f", x))
             for k in range(1, MAX_FRACTION_DIGITS + 1)
         ],
-        x.cast("string"),
+        _without_exponent(x.cast("string")),
     )
     return F.when(x.isNull() | F.isnan(x), F.lit(None).cast("string")).when(x == F.rint(x), whole).otherwise(shortest)
 
