@@ -64,7 +64,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     index = index.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
     index = stored(index)
     picked = index.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
-    pivots = np.array([r["embedding"] for r in picked], dtype=np.float64).reshape(len(picked), -1)
+    pivots = np.array([r["embedding"] for r in picked], dtype=np.float64).reshape(len(picked), len(picked[0]["embedding"]) if picked else 0)
     pivots /= np.maximum(np.linalg.norm(pivots, axis=1, keepdims=True), 1e-300)
     blocks, groups = 1 + index.count() // BLOCK_ROWS, 1 + queries.count() // BLOCK_QUERIES
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
