@@ -5,11 +5,12 @@ in a document with a smaller id, or before it in the same document.
 
 Equal strings have to meet in one task without sending all text there. Every
 string of ``LENGTH`` bytes has an anchor, the place in it whose short gram hashes
-lowest, and equal strings have equal anchors. Only anchors that occur more than
-once matter; the strings around them form short segments, which are dealt out by
-anchor. There, equal segments are settled at once, and a suffix array over the
-different ones shows which strings they share. Segments of very frequent anchors
-are cut into single strings first, which spread by their own hashes.
+lowest, and equal strings have equal anchors. The strings around an anchor form a
+short segment. Segments are compared by digest first, inside each task and then
+by anchor: all but the earliest of equal ones are repeats as a whole. Only where
+an anchor has different segments does their text move, once each, and a suffix
+array shows which strings they share. Segments of anchors with very many different
+ones are cut into single strings first, which spread by their own hashes.
 
 Rows: null and empty texts have nothing to remove. Null ids count as the largest.
 Rows with equal ids are ordered by a hash of their texts; fully equal rows are
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -31,17 +32,20 @@ from caudal.llm.common import read_table, stored
 from caudal.llm.suffix_array import equal_to_previous, suffix_array
 
 LENGTH, GRAM = 100, 16
-#: Anchors with more occurrences are cut into single strings.
+#: Segments of anchors with more different ones are cut into single strings.
 FREQUENT = 20_000
 #: Bytes of segments that go into one suffix array, about.
 SHARD_BYTES = 4 << 20
 #: Bytes of a document that are searched for anchors at once; a place has to fit into the low bits of a key.
 STRETCH = 1 << 23
 PLACE = np.uint64((1 << 24) - 1)
+#: An odd number and its inverse modulo 2**64: the base of the segments' digests.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 
 
-def anchored_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, first and last start of each run of neighbouring strings that have it in common."""
+def anchored_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, digest of the segment, first and last start of each run of neighbouring strings with a common anchor."""
     parts = []
     for at in range(0, len(data) - LENGTH + 1, STRETCH):
         piece = np.ascontiguousarray(data[at : at + STRETCH + LENGTH - 1])
@@ -62,8 +66,12 @@ def anchored_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
         count = len(keys) - width + 1
         lowest = (np.minimum(tails[:count], heads[width - 1 : width - 1 + count]) & PLACE).astype(np.int64)
         first = np.flatnonzero(np.r_[True, lowest[1:] != lowest[:-1]])
-        parts.append((grams[lowest[first]].view(np.int64), first + at, np.r_[first[1:], count] - 1 + at))
-    return tuple(np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.empty(0, dtype=np.int64),) * 3
+        last = np.r_[first[1:], count] - 1
+        # a polynomial over the segment's grams, from sums up to each place
+        sums = np.cumsum(np.r_[np.uint64(0), grams * np.cumprod(np.full(len(grams), BASE, dtype=np.uint64))])
+        digests = (sums[last + width] - sums[first]) * np.cumprod(np.full(count, INVERSE, dtype=np.uint64))[first]
+        parts.append((grams[lowest[first]].view(np.int64), digests.view(np.int64), first + at, last + at))
+    return tuple(np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.empty(0, dtype=np.int64),) * 4
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -76,39 +84,46 @@ def keyed(docs: DataFrame) -> DataFrame:
     )
 
 
+RUN = "anchor bigint, digest bigint, id bigint, tie bigint, first bigint, last bigint, known boolean"
+
+
 def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Runs of all texts; those whose segment came before in the same batch are known repeats, neighbours joined into one."""
+    names = [x.split()[0] for x in RUN.split(", ")]
     for batch in batches:
-        parts = []
-        for doc, tie, data in batch.itertuples(index=False):
-            if len(data) >= LENGTH:
-                anchors, first, last = anchored_runs(np.frombuffer(data, dtype=np.uint8))
-                parts.append(pd.DataFrame({"id": doc, "tie": tie, "anchor": anchors, "first": first, "last": last}))
-        if parts:
-            yield pd.concat(parts)
+        batch = batch[batch["data"].str.len() >= LENGTH].sort_values(["id", "tie"]).drop_duplicates(["id", "tie"])
+        if not len(batch):
+            continue
+        found = [anchored_runs(np.frombuffer(data, dtype=np.uint8)) for data in batch["data"]]
+        owner = np.repeat(np.arange(len(found)), [len(anchors) for anchors, *_ in found])
+        rows = pd.DataFrame(dict(zip(("anchor", "digest", "first", "last"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
+        rows = rows.assign(id=batch["id"].to_numpy()[owner], tie=batch["tie"].to_numpy()[owner])
+        known = rows.duplicated(["anchor", "digest"]).to_numpy()
+        goes_on = known[1:] & known[:-1] & (owner[1:] == owner[:-1])
+        joined = rows[known & ~np.r_[False, goes_on]].assign(last=rows["last"].to_numpy()[known & ~np.r_[goes_on, False]], digest=0, known=True)
+        yield rows[~known].assign(known=False)[names]
+        # nothing is left to compare for these, so they spread by document
+        yield joined.assign(anchor=joined["id"] ^ joined["first"])[names]
 
 
 SEGMENT = "anchor bigint, id bigint, tie bigint, first bigint, last bigint, data binary"
+KNOWN, TEXT, SINGLE = 0, 1, 2
 
 
 def _segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Texts around repeated anchors; of equal ones in a batch only the first keeps its text, the others are known repeats."""
+    """Texts around anchors whose segments differ; known repeats come without text."""
     for batch in batches:
         rows = []
-        seen: dict[tuple[int, bytes], tuple] = {}
-        for doc, tie, data, runs in batch.sort_values(["id", "tie"]).itertuples(index=False):
-            for run in sorted(runs, key=lambda r: r["first"]):
-                anchor, first, last = run["anchor"], run["first"], run["last"]
-                cuts = [(anchor, first, last)]
-                whole = (anchor, data[first : last + LENGTH])
-                if run["frequent"] and seen.setdefault(whole, (doc, tie, first)) == (doc, tie, first):
-                    cuts = [(int.from_bytes(hashlib.blake2b(data[i : i + LENGTH], digest_size=8).digest(), "little", signed=True), i, i) for i in range(first, last + 1)]
-                for key, start, end in cuts:
-                    text = data[start : end + LENGTH]
-                    before = seen.setdefault((key, text), (doc, tie, start))
-                    if before == (doc, tie, start):
-                        rows.append((key, doc, tie, start, end, text))
-                    else:
-                        rows.append((doc ^ start, doc, tie, start, end, None))
+        for doc, tie, data, kinds, anchors, firsts, lasts in batch.itertuples(index=False):
+            for kind, anchor, first, last in zip(kinds.tolist(), anchors.tolist(), firsts.tolist(), lasts.tolist(), strict=True):
+                if kind == KNOWN:
+                    rows.append((doc ^ first, doc, tie, first, last, None))
+                elif kind == TEXT:
+                    rows.append((anchor, doc, tie, first, last, data[first : last + LENGTH]))
+                else:
+                    for i in range(first, last + 1):
+                        text = data[i : i + LENGTH]
+                        rows.append((int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "little", signed=True), doc, tie, i, i, text))
         yield pd.DataFrame(rows, columns=[x.split()[0] for x in SEGMENT.split(", ")])
 
 
@@ -168,14 +183,20 @@ def _repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """id, tie and the unordered, overlapping spans (start, end) of bytes that repeat earlier text, for documents of ``keyed``."""
-    runs = docs.select("id", "tie", "data").mapInPandas(_runs, "id bigint, tie bigint, anchor bigint, first bigint, last bigint")
-    often = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    around = (
-        runs.join(often, "anchor")
-        .groupBy("id", "tie")
-        .agg(F.collect_set(F.struct("anchor", "first", "last", (F.col("n") > FREQUENT).alias("frequent"))).alias("runs"))
+    same = Window.partitionBy("anchor", "digest").orderBy("id", "tie", "first")
+    runs = (
+        docs.select("id", "tie", "data")
+        .mapInPandas(_runs, RUN)
+        .repartition("anchor")
+        .withColumn("again", F.col("known") | (F.rank().over(same) > 1))
+        .withColumn("different", F.count(F.when(~F.col("again"), 1)).over(Window.partitionBy("anchor")))
+        .where("again or different > 1")
+        .withColumn("kind", F.when(F.col("again"), KNOWN).when(F.col("different") <= FREQUENT, TEXT).otherwise(SINGLE))
     )
-    segments = docs.select("id", "tie", "data").join(around, ["id", "tie"]).mapInPandas(_segments, SEGMENT)
+    run = F.struct("kind", F.when(F.col("again"), 0).otherwise(F.col("anchor")).alias("anchor"), "first", "last")
+    around = runs.groupBy("id", "tie").agg(F.collect_set(run).alias("runs"))
+    parts = [F.col("runs")[x].alias(x) for x in ("kind", "anchor", "first", "last")]
+    segments = docs.select("id", "tie", "data").join(around, ["id", "tie"]).select("id", "tie", "data", *parts).mapInPandas(_segments, SEGMENT)
     spans = segments.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_repeated, "id bigint, tie bigint, start bigint, end bigint")
     return spans.groupBy("id", "tie").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
@@ -200,7 +221,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     docs = keyed(docs)
     spans = stored(repeated_spans(docs))
-    return docs.join(spans, ["id", "tie"], "left").select("row", F.octet_length("data").cast("long").alias("n_bytes"), cut("data", "spans").alias("cut")).select("row", "n_bytes", "cut.*")
+    # texts move once, inside their rows
+    data = F.coalesce(F.col("row")["text"].cast("binary"), F.lit(b""))
+    rows = docs.drop("data").join(spans, ["id", "tie"], "left")
+    return rows.select("row", F.octet_length(data).cast("long").alias("n_bytes"), cut(data, "spans").alias("cut")).select("row", "n_bytes", "cut.*")
 
 
 @F.pandas_udf(StringType())
