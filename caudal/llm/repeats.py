@@ -24,11 +24,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from caudal.llm.common import read_table, stored
+from caudal.llm.common import read_table
 from caudal.llm.suffix_array import equal_to_previous, suffix_array
 
 LENGTH, GRAM = 100, 16
@@ -74,14 +74,9 @@ def anchored_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return tuple(np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.empty(0, dtype=np.int64),) * 4
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """id (null: the largest) and tie, which order documents, beside the columns of ``docs`` as struct ``row``."""
-    return docs.select(
-        F.struct("*").alias("row"),
-        F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"),
-        F.xxhash64("text").alias("tie"),
-        F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("data"),
-    )
+def keyed(docs: DataFrame, *columns: Column) -> DataFrame:
+    """The columns behind id (null: the largest) and tie, which order documents and tell different ones apart."""
+    return docs.select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), F.xxhash64("text").alias("tie"), *columns)
 
 
 RUN = "anchor bigint, digest bigint, id bigint, tie bigint, first bigint, last bigint, known boolean"
@@ -115,9 +110,11 @@ def _segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for doc, tie, data, kinds, anchors, firsts, lasts in batch.itertuples(index=False):
-            for kind, anchor, first, last in zip(kinds.tolist(), anchors.tolist(), firsts.tolist(), lasts.tolist(), strict=True):
+            for first, last, kind, anchor in sorted(zip(firsts.tolist(), lasts.tolist(), kinds.tolist(), anchors.tolist(), strict=True)):
                 if kind == KNOWN:
-                    rows.append((doc ^ first, doc, tie, first, last, None))
+                    # a repeat that goes on where the last one ended belongs to it
+                    start = rows.pop()[3] if rows and rows[-1][5] is None and rows[-1][1:3] == (doc, tie) and rows[-1][4] == first - 1 else first
+                    rows.append((doc ^ start, doc, tie, start, last, None))
                 elif kind == TEXT:
                     rows.append((anchor, doc, tie, first, last, data[first : last + LENGTH]))
                 else:
@@ -185,8 +182,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """id, tie and the unordered, overlapping spans (start, end) of bytes that repeat earlier text, for documents of ``keyed``."""
     same = Window.partitionBy("anchor", "digest").orderBy("id", "tie", "first")
     runs = (
-        docs.select("id", "tie", "data")
-        .mapInPandas(_runs, RUN)
+        docs.mapInPandas(_runs, RUN)
         .repartition("anchor")
         .withColumn("again", F.col("known") | (F.rank().over(same) > 1))
         .withColumn("different", F.count(F.when(~F.col("again"), 1)).over(Window.partitionBy("anchor")))
@@ -196,7 +192,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     run = F.struct("kind", F.when(F.col("again"), 0).otherwise(F.col("anchor")).alias("anchor"), "first", "last")
     around = runs.groupBy("id", "tie").agg(F.collect_set(run).alias("runs"))
     parts = [F.col("runs")[x].alias(x) for x in ("kind", "anchor", "first", "last")]
-    segments = docs.select("id", "tie", "data").join(around, ["id", "tie"]).select("id", "tie", "data", *parts).mapInPandas(_segments, SEGMENT)
+    segments = docs.join(around, ["id", "tie"]).select("id", "tie", "data", *parts).mapInPandas(_segments, SEGMENT)
     spans = segments.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_repeated, "id bigint, tie bigint, start bigint, end bigint")
     return spans.groupBy("id", "tie").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
@@ -213,18 +209,21 @@ def _cut(data: bytes, spans) -> tuple[bytes, int]:
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` as struct ``row`` with the bytes that stay (``kept``), n_bytes and n_spans."""
+    """The bytes that stay of each row's text (``kept``), n_bytes, n_spans, and the row itself as struct ``row``.
+
+    In ``row``, texts other than null are left empty. Both joins with the texts
+    read the same columns, so that Spark shuffles the texts once for the two.
+    """
 
     @F.pandas_udf("kept binary, n_spans bigint")
     def cut(data: pd.Series, spans: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([(d, 0) if s is None else _cut(d, s) for d, s in zip(data, spans, strict=True)], columns=["kept", "n_spans"])
 
-    docs = keyed(docs)
-    spans = stored(repeated_spans(docs))
-    # texts move once, inside their rows
-    data = F.coalesce(F.col("row")["text"].cast("binary"), F.lit(b""))
-    rows = docs.drop("data").join(spans, ["id", "tie"], "left")
-    return rows.select("row", F.octet_length(data).cast("long").alias("n_bytes"), cut(data, "spans").alias("cut")).select("row", "n_bytes", "cut.*")
+    texts = keyed(docs, F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("data"))
+    rest = texts.join(repeated_spans(texts), ["id", "tie"], "left").dropDuplicates(["id", "tie"])
+    rest = rest.select("id", "tie", F.octet_length("data").cast("long").alias("n_bytes"), cut("data", "spans").alias("cut"))
+    light = F.struct(*(F.when(docs[c].isNotNull(), "").alias(c) if c == "text" else docs[c] for c in docs.columns))
+    return keyed(docs, light.alias("row")).join(rest, ["id", "tie"]).select("row", "n_bytes", "cut.*")
 
 
 @F.pandas_udf(StringType())
