@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.llm.common import read_table, stored
+from caudal.llm.common import likely_among, read_table, stored
 from caudal.llm.graph import components
 
 #: A pair at a similarity of 0.8 shares none of the bands about once in 80,000 times.
@@ -119,7 +119,8 @@ def _sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
             digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
             yield pd.DataFrame({"node": batch["doc_id"], "digest": digests, "shingles": [s.view(np.int64) for s in sets]})
 
-    wanted = _bytes(docs).join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    ids = nodes.select(F.col("node").alias("doc_id"))
+    wanted = likely_among(_bytes(docs), ids, "doc_id").join(ids, "doc_id", "left_semi")
     found = wanted.mapInPandas(build, "node bigint, digest binary, shingles array<bigint>")
     # of rows with equal ids, the one whose set the node stands for
     return found.join(nodes, ["node", "digest"], "left_semi").dropDuplicates(["node"]).drop("digest")
@@ -127,6 +128,8 @@ def _sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets share at least ``percent`` of their union."""
+    pairs = stored(pairs)
+    sets = likely_among(sets, pairs.select(F.explode(F.array("a", "b")).alias("node")), "node")
     a, b = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"in_{x}")) for x in "ab")
     both = pairs.join(a, "a").join(b, "b").withColumn("both", F.size(F.array_intersect("in_a", "in_b")))
     return both.where(100 * F.col("both") >= percent * (F.size("in_a") + F.size("in_b") - F.col("both"))).select("a", "b")
@@ -150,7 +153,7 @@ def linked_sets(docs: DataFrame, classes: DataFrame, words: int, percent: int) -
     posted = classes.select("node", F.posexplode("bands").alias("band", "value")).select("node", F.xxhash64("band", "value").alias("bucket"))
     shared = posted.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").drop("size")
     sizes = classes.select("node", "n", F.col("n").alias("common"))
-    members = stored(posted.join(shared, "bucket").join(sizes, "node").withColumn("turn", F.pmod("bucket", F.lit(4))))
+    members = stored(posted.join(shared, "bucket").join(sizes, "node").withColumn("turn", F.pmod("bucket", F.lit(4))).withColumn("root", F.col("node")))
     nodes = members.select("node").distinct()
     sets = stored(_sets(docs, classes.join(nodes, "node", "left_semi").select("node", "digest"), words))
     count = nodes.count()
@@ -158,17 +161,17 @@ def linked_sets(docs: DataFrame, classes: DataFrame, words: int, percent: int) -
     roots = components(links)
     before = float("inf")
     for turn in range(ROUNDS + 1):
-        labelled = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        parts = labelled.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+        parts = members.groupBy("bucket", "root").agg(F.count("*").alias("n"))
         main = parts.groupBy("bucket").agg(F.sum("n").alias("all"), F.max("n").alias("most"), F.max_by("root", F.struct("n", "root")).alias("main"))
         main = stored(main.where("all > most"))
         left = main.agg(F.sum((F.col("all") - F.col("most")) * F.col("all"))).first()[0] or 0
         if not left:
             break
-        here = labelled.join(main.select("bucket", "main"), "bucket")
+        # buckets whose documents are all connected need no further look
+        here = members.join(main.select("bucket", "main"), "bucket")
         if turn == 1:
             open_sets = sets.join(here.select("node").distinct(), "node", "left_semi")
-            members = members.drop("common").join(_own(open_sets), "node", "left")
+            members = here.drop("common", "main").join(_own(open_sets), "node", "left")
             members = stored(members.withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))).drop("own").where(100 * F.col("common") >= percent * F.col("n")))
             continue
         last = turn == ROUNDS or left <= FEW * BANDS * count or left > before / 2
@@ -190,6 +193,7 @@ def linked_sets(docs: DataFrame, classes: DataFrame, words: int, percent: int) -
         roots = stored(components(links))
         if last:
             break
+        members = stored(here.drop("root", "main").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     return roots
 
 
