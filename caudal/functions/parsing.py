@@ -44,18 +44,22 @@ def _plain_decimal(text: Column) -> Column:
     return F.when(t.rlike(PLAIN_NUMBER_RE), t.try_cast(MONEY))
 
 
-def parse_amount(c: Column | str) -> Column:
+def parse_amount(c: Column | str, decimal_comma: bool = False) -> Column:
     """Signed amount under the bank-neutral comma and dot rule.
 
     With both a comma and a dot, commas are thousands separators and are
     removed; with commas only, each comma is a decimal separator. What remains,
     trimmed of spaces, must be a plain number. Values keep six decimals;
     magnitudes of 10^12 or more, like any other unreadable text, give NULL.
+
+    With ``decimal_comma``, for banks that print ``1.234,56``, a text with both
+    loses its dots instead and its comma is the decimal separator.
     """
     c = _col(c)
     has_comma = c.contains(",")
+    grouping = F.lit("." if decimal_comma else ",")
     text = (
-        F.when(has_comma & c.contains("."), F.replace(c, F.lit(","), F.lit("")))
+        F.when(has_comma & c.contains("."), F.replace(F.replace(c, grouping, F.lit("")), F.lit(","), F.lit(".")))
         .when(has_comma, F.replace(c, F.lit(","), F.lit(".")))
         .otherwise(c)
     )

@@ -70,6 +70,22 @@ def dim_bank(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(BANK_NAMES, "bank_code string, bank_name string")
 
 
+def dim_bank_from_reference(spark: SparkSession, reference: DataFrame) -> DataFrame:
+    """The bank dimension with each bank's latest name in ``reference`` (bank_code, bank_name, updated_at).
+
+    Codes match without outer spaces and in any case; blank names don't count.
+    Of names delivered at the same time the greatest wins. A bank that the list
+    doesn't name keeps its standard name.
+    """
+    named = (
+        reference.withColumn("bank_code", F.lower(F.trim("bank_code")))
+        .where(F.col("bank_code").isin([code for code, _ in BANK_NAMES]) & (F.trim("bank_name") != ""))
+        .groupBy("bank_code")
+        .agg(F.max(F.struct("updated_at", "bank_name"))["bank_name"].alias("listed"))
+    )
+    return dim_bank(spark).join(named, "bank_code", "left").select("bank_code", F.coalesce("listed", "bank_name").alias("bank_name"))
+
+
 def dim_date(ledger: DataFrame) -> DataFrame:
     """Every day from the first to the last transaction date, inclusive.
 

@@ -90,7 +90,7 @@ def standardize_itau(bronze: DataFrame, carry: dict[str, str] | None = None) ->
     )
 
 
-def standardize_scotia(bronze: DataFrame, carry: dict[str, str] | None = None) -> DataFrame:
+def standardize_scotia(bronze: DataFrame, carry: dict[str, str] | None = None, decimal_comma: bool = False) -> DataFrame:
     """scotia rows on the ledger columns, with branch code and value date."""
     return bronze.select(
         F.lit("scotia").alias("bank_code"),
@@ -99,15 +99,15 @@ def standardize_scotia(bronze: DataFrame, carry: dict[str, str] | None = None) -
         parse_date("fecha_valor").alias("value_date"),
         F.col("descripcion").alias("description"),
         F.col("comprobante").alias("reference_number"),
-        F.abs(parse_amount("debito")).cast(MONEY).alias("debit_amount"),
-        F.abs(parse_amount("credito")).cast(MONEY).alias("credit_amount"),
+        F.abs(parse_amount("debito", decimal_comma)).cast(MONEY).alias("debit_amount"),
+        F.abs(parse_amount("credito", decimal_comma)).cast(MONEY).alias("credit_amount"),
         F.lit(None).cast(MONEY).alias("balance_amount"),
         *_lineage(),
         *_carried(carry),
     )
 
 
-def standardize_bbva(bronze: DataFrame, carry: dict[str, str] | None = None) -> DataFrame:
+def standardize_bbva(bronze: DataFrame, carry: dict[str, str] | None = None, decimal_comma: bool = False) -> DataFrame:
     """bbva rows on the ledger columns, keeping the signed running balance."""
     return drop_blank_rows(bronze).select(
         F.lit("bbva").alias("bank_code"),
@@ -116,9 +116,9 @@ def standardize_bbva(bronze: DataFrame, carry: dict[str, str] | None = None) ->
         F.lit(None).cast("date").alias("value_date"),
         F.col("concepto").alias("description"),
         F.col("referencia").alias("reference_number"),
-        F.abs(parse_amount("debito")).cast(MONEY).alias("debit_amount"),
-        F.abs(parse_amount("credito")).cast(MONEY).alias("credit_amount"),
-        parse_amount("saldo").alias("balance_amount"),
+        F.abs(parse_amount("debito", decimal_comma)).cast(MONEY).alias("debit_amount"),
+        F.abs(parse_amount("credito", decimal_comma)).cast(MONEY).alias("credit_amount"),
+        parse_amount("saldo", decimal_comma).alias("balance_amount"),
         *_lineage(),
         *_carried(carry),
     )
@@ -132,11 +132,16 @@ def unify_banks(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def standardize(bronze: Bronze) -> DataFrame:
-    """All three banks on the ledger columns, repeats and undated rows kept."""
-    return unify_banks(
-        [standardize_itau(bronze.itau), standardize_scotia(bronze.scotia), standardize_bbva(bronze.bbva)]
-    )
+def standardize(bronze: Bronze, decimal_comma: tuple[str, ...] = ()) -> DataFrame:
+    """All three banks on the ledger columns, repeats and undated rows kept.
+
+    ``decimal_comma`` names the banks (scotia, bbva) whose amounts use a decimal comma.
+    """
+    return unify_banks([
+        standardize_itau(bronze.itau),
+        standardize_scotia(bronze.scotia, decimal_comma="scotia" in decimal_comma),
+        standardize_bbva(bronze.bbva, decimal_comma="bbva" in decimal_comma),
+    ])
 
 
 def with_row_hash(df: DataFrame) -> DataFrame:
@@ -147,9 +152,9 @@ def drop_undated(df: DataFrame) -> DataFrame:
     return df.filter(F.col("transaction_date").isNotNull())
 
 
-def row_hashes(bronze: Bronze) -> DataFrame:
+def row_hashes(bronze: Bronze, decimal_comma: tuple[str, ...] = ()) -> DataFrame:
     """Standardized rows of all banks with a parsed date, each with its hash."""
-    return with_row_hash(drop_undated(standardize(bronze))).select(*HASHED_COLUMNS)
+    return with_row_hash(drop_undated(standardize(bronze, decimal_comma))).select(*HASHED_COLUMNS)
 
 
 # Which of several loads of one movement wins: the latest load, then the

@@ -9,12 +9,14 @@ be changed by calling those operators directly.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.functions import parse_amount, parse_date
+from caudal.operators import changes
 from caudal.operators import cycles as cy
 from caudal.operators import marts
 from caudal.operators import normalize as nz
@@ -22,7 +24,7 @@ from caudal.operators import quality as qa
 from caudal.operators import reports as rp
 from caudal.operators import transfers as tr
 from caudal.plans import layers as ly
-from caudal.plans.ledger import Layers, layers_from_bronze
+from caudal.plans.ledger import Layers, layers_from_bronze, silver_ledger
 from caudal.sources import landing, sinks
 from caudal.sources import statements as st
 from caudal.sources import workbooks as wb
@@ -171,6 +173,12 @@ SEMESTER_COLUMNS = ly.SEMESTER_COLUMNS
 YEARLY_COLUMNS = ly.YEARLY_COLUMNS
 
 
+def build_dim_bank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The bank dimension, named by the bank reference list."""
+    banks = marts.dim_bank_from_reference(spark, read_table(spark, source_dir, "bank_reference"))
+    return _build_gold(spark, source_dir, "dim_bank", banks, ["bank_code", "bank_name"])
+
+
 def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     return _build_gold(spark, source_dir, "dim_date", _layers(spark, source_dir).dim_date, DIM_DATE_COLUMNS)
 
@@ -286,6 +294,23 @@ def parse_reject_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return qa.parse_reject_counts(Bronze.read(spark, source_dir))
 
 
+def ledger_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the loads since July 2024 added to the ledger or changed in it."""
+    since = F.lit(dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc))
+    old = silver_ledger(Bronze.read(spark, source_dir).filter(F.col("_sdc_batched_at") < since))
+    return changes.ledger_changes(old, _ledger(spark, source_dir))
+
+
+def surviving_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return changes.surviving_duplicates(_fact(spark, source_dir))
+
+
+def decimal_comma_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly cash flow as it is, and with scotia amounts read as decimal-comma figures."""
+    comma = Layers(silver=silver_ledger(Bronze.read(spark, source_dir), decimal_comma=("scotia",)))
+    return changes.cashflow_difference(_stored_layers(spark, source_dir)[1].agg_monthly_cashflow, comma.monthly, "comma")
+
+
 # ---------------------------------------------------------------- reports
 
 def filter_scope(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -368,6 +393,10 @@ def cycle_monthly_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     return cy.cycle_monthly_impact(cy.term_cycles(_ledger(spark, source_dir))).orderBy("month")
 
 
+def cycle_notes_page(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cy.cycle_notes(cy.term_cycles(_ledger(spark, source_dir)))
+
+
 def cycle_monthly_totals_once(spark: SparkSession, source_dir: str) -> DataFrame:
     return cy.cycle_monthly_totals_once(cy.term_cycles(_ledger(spark, source_dir))).orderBy("month")
 

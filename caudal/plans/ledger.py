@@ -12,7 +12,7 @@ from caudal.operators.transfers import classify_movements
 from caudal.sources.bronze import Bronze
 
 
-def silver_ledger(bronze: Bronze) -> DataFrame:
+def silver_ledger(bronze: Bronze, decimal_comma: tuple[str, ...] = ()) -> DataFrame:
     """De-duplicated, classified movements of all banks.
 
     Transfer matches depend only on bank, date and amounts, which rows sharing
@@ -22,7 +22,7 @@ def silver_ledger(bronze: Bronze) -> DataFrame:
     partitions the full rows by hash, so the wide rows are shuffled once;
     only narrow key columns travel through the transfer joins.
     """
-    hashed = row_hashes(bronze)
+    hashed = row_hashes(bronze, decimal_comma)
     dedup = dedup_latest(hashed)
     per_hash = hashed.select("row_hash", "bank_code", "transaction_date", "debit_amount", "credit_amount").distinct()
     labels = classify_movements(per_hash).select("row_hash", "movement_type")
