@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from caudal.llm import chats, fingerprints, mixing, near_duplicates, neighbours, packing, repeats, toxicity, warc
 from caudal.llm.main_text import main_text
 from caudal.llm.suffix_array import suffix_array
@@ -93,6 +94,14 @@ def test_packed_ids_give_back_the_texts(docs):
         assert np.frombuffer(encode(text), dtype="<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_pipeline_ends_with_training_sequences(spark, docs):
+    from tokenizers import Tokenizer
+
+    pieces = corpus_pipeline.packed(spark, docs.where("doc_id = 9"), "").orderBy("start").collect()
+    ids = np.frombuffer(b"".join(p["ids"] for p in pieces), dtype="<u4").tolist()
+    assert Tokenizer.from_file(TOKENIZER).decode(ids[:-1]) == "x" * 5000
+
+
 def test_first_fit_decreasing_equals_plain_search():
     lengths = np.sort(np.random.default_rng(5).integers(1, 100, 300))[::-1]
     bins, _ = packing.first_fit_decreasing(lengths, 100)
