@@ -3,7 +3,7 @@
 Each paragraph earns points for its length and commas, less the part of it that
 lies in links, and passes them to its ancestors: all to the parent, less to each
 one above. The element that gathers most, after its own share of links is taken
-off, holds the article; siblings that do well beside it belong to it. Elements
+off, holds the article; siblings belong to it unless they are mostly links. Elements
 that say what they are (menus, adverts, forms, comments and the like, by tag,
 role or class name) neither earn nor keep anything.
 
@@ -44,9 +44,6 @@ ENDS_PARAGRAPH = frozenset(
 )
 #: An open element of the key ends where one of these begins.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
-HEADINGS = frozenset("h1 h2 h3".split())
-#: A sibling stays with this part of the best container's points.
-SIBLING_SHARE = 0.2
 
 
 class Element:
@@ -146,11 +143,11 @@ def main_text(html: str | None) -> str:
         return " ".join("".join(text for _, _, text in runs).split())
     best = max(scores, key=scores.__getitem__)
     best = next((x for x in (best, *best.above()) if x.tag in ("article", "main")), best)
-    # text that stands in the container itself, in a good sibling or in a heading beside it
+    # the container itself, and what stands beside it unless most of it is links
     kept = {best}
     if best.tag not in ("article", "main", "body", "html"):
-        kept |= {x for x, s in scores.items() if x.parent is best.parent and s >= SIBLING_SHARE * scores[best]}
-        kept |= {x for x, n in length.items() if x.parent is best.parent and n and links[x] < n / 2 and (x.tag in HEADINGS or x.tag == "p")}
+        beside = {x for x in (*length, *inside) if x.parent is best.parent}
+        kept |= {x for x in beside if 2 * (links[x] + inside[x][1]) < length[x] + inside[x][0]}
     known: dict[Element, bool] = {}
 
     def holds(node: Element) -> bool:

@@ -171,3 +171,10 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert main_text(page) == f"Title & more {story} Second part."
     assert main_text(None) == main_text("") == main_text("<script>x</script>") == ""
     assert main_text("plain  text") == "plain text"
+
+
+def test_main_text_keeps_short_sections():
+    story = "It was a long, winding story, told slowly, with many commas, and it went on. " * 5
+    short = "<div><p>Short end.</p></div><blockquote>Quoted.</blockquote><pre>x = 1</pre><h4>Note</h4>"
+    page = f"<body><div><div><p>{story}</p><p>{story}</p></div>{short}<div><a href=/>More</a> <a href=/b>pages</a></div></div></body>"
+    assert main_text(page) == f"{story}{story}Short end. Quoted. x = 1 Note"
