@@ -5,8 +5,9 @@ SHA-256 of its text. A section is a run of paragraphs that ends after a leaf
 whose hash ends in ``0``, so an insertion moves the borders near it only. A
 section's node hashes its leaves, and the root hashes the section nodes. Equal
 roots mean equal texts; where roots differ, differing sections and then
-differing leaves locate the edit. Inside differing paragraphs, hashes of short
-word runs (``pieces``) measure how much is left in common.
+differing leaves locate the edit. Hashes of each word with the one behind it
+(``pieces``) measure how much is left in common; a word put in, changed or taken
+out touches only the pieces that hold it or meet there.
 
 All of it is column expressions on one row, so no shuffle is needed.
 """
@@ -16,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: A run of at most two words with the white space that follows; the runs of a paragraph leave out no character.
-PIECE = r"(?:\S+\s*|\s+){1,2}"
+#: A word with the white space that follows; the words of a paragraph leave out no character.
+WORD = r"\S+\s*|\s+"
 
 
 def _sha(text: Column) -> Column:
@@ -30,11 +31,12 @@ def merkle_tree(text: Column) -> Column:
     Null counts as the empty text, which has one empty paragraph and no pieces.
     """
     lines = F.split(F.coalesce(text, F.lit("")), "\n", -1)
+    words = F.transform(lines, lambda p: F.regexp_extract_all(p, F.lit(WORD), F.lit(0)))
+    # the last word of a paragraph is paired with null
+    pairs = F.transform(words, lambda w: F.zip_with(w, F.slice(w, 2, F.size(w)), lambda a, b: F.xxhash64(a, b)))
     return F.struct(
         F.transform(lines, _sha).alias("paragraphs"),
-        F.array_distinct(
-            F.flatten(F.transform(lines, lambda p: F.transform(F.regexp_extract_all(p, F.lit(PIECE), F.lit(0)), lambda x: F.xxhash64(x))))
-        ).alias("pieces"),
+        F.array_distinct(F.flatten(pairs)).alias("pieces"),
     )
 
 

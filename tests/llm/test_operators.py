@@ -162,6 +162,15 @@ def test_fingerprints_locate_edits(spark):
     assert [tuple(r) for r in got] == [(False, 0.5, [1]), (True, 1.0, []), (True, 1.0, [])]
 
 
+def test_likeness_survives_an_inserted_word(spark):
+    text = words(60, 4)
+    changed = [["new", *text], [*text[:30], "new", *text[30:]], text[1:], words(60, 5)]
+    rows = spark.createDataFrame([(i, " ".join(text), " ".join(c)) for i, c in enumerate(changed)], "i int, a string, b string")
+    pieces = [fingerprints.merkle_tree(F.col(c))["pieces"] for c in "ab"]
+    near = [r[0] for r in rows.orderBy("i").select(fingerprints.likeness(*pieces, F.lit("a"), F.lit("b"))).collect()]
+    assert min(near[:3]) > 0.9 and near[3] == 0
+
+
 def test_main_text_leaves_out_what_surrounds_it():
     story = "It was a long, winding story, told slowly, with many commas, and it went on."
     page = (
