@@ -1,15 +1,16 @@
 """Toxicity by the nearest labelled examples under TF-IDF cosine.
 
-Words that occur clearly more or less often in toxic examples than chance
-explains (a chi-squared test over the labelled rows) are the terms. Their inverse
-document frequencies come from all documents. A text's nearest examples are
-found exactly in an inverted index whose postings lie in blocks: the largest
-weight of each term in each block bounds every cosine there, and blocks that
-can't beat the ``NEIGHBOURS`` best so far are skipped. Nearer examples weigh
-more in the vote, and the examples themselves are the evidence.
-
-The index is fitted on at most ``EXAMPLES`` labelled rows, picked by a hash of
-their ids, and holds at most ``TERMS`` terms, so it can be sent to every task.
+Every word of the labelled examples is a term. Its weight is its inverse document
+frequency, from all documents, times how surely it tells toxic examples from
+others: the likelihood-ratio statistic G of its counts. No word is left out, so a
+few labels or a rare insult are enough, while the many words that say nothing
+about toxicity can't drown the few that do. A text's nearest examples vote, nearer
+ones more, and are the evidence.
+
+Cosines with all examples are computed exactly: a matrix product covers the
+``COMMON`` most frequent terms, an inverted index the others. The examples are at
+most ``EXAMPLES`` labelled rows, picked by a hash of their ids, so the index can be
+sent to every task.
 
 Rows: texts without any term, null and empty ones too, score as such examples
 do on average. Labels that are null, or whose document is missing, are left out;
@@ -18,10 +19,10 @@ of repeated labels the toxic one counts. Without labels every score is 0.
 
 from __future__ import annotations
 
-import math
+from array import array
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -30,9 +31,9 @@ from pyspark.sql import functions as F
 
 from caudal.llm.common import read_table
 
-EXAMPLES, TERMS, NEIGHBOURS, BLOCK = 20_000, 2_000, 15, 64
-#: Chi-squared value of a term that chance passes about once in a hundred million terms.
-SIGNIFICANT = 33.0
+EXAMPLES, COMMON, NEIGHBOURS = 20_000, 512, 15
+#: Texts that are compared with the examples at once.
+TOGETHER = 64
 #: An example at cosine 1 weighs 1 / CLOSEST.
 CLOSEST = 0.05
 
@@ -44,73 +45,82 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").lower().encode("utf-8", "replace").translate(_PARTS).split()
 
 
-@dataclass
+def known(words: Iterable[bytes], terms: dict[bytes, int]) -> list[int]:
+    return [t for t in map(terms.get, words) if t is not None]
+
+
 class Neighbours:
-    """Block-max inverted index over the labelled examples."""
-
-    terms: dict[bytes, int]
-    idf: np.ndarray
-    ids: np.ndarray
-    toxic: np.ndarray
-    vectors: list[tuple[np.ndarray, np.ndarray]]
-    prior: float
-    postings: list[dict[int, tuple[np.ndarray, np.ndarray]]] = field(init=False)
-    highest: np.ndarray = field(init=False)
-
-    def __post_init__(self) -> None:
-        blocks = -(-len(self.vectors) // BLOCK)
-        self.highest = np.zeros((len(self.terms), blocks))
-        lists: list[dict[int, tuple[list, list]]] = [{} for _ in range(blocks)]
-        for i, (terms, weights) in enumerate(self.vectors):
-            for t, w in zip(terms.tolist(), weights.tolist(), strict=True):
-                slot = lists[i // BLOCK].setdefault(t, ([], []))
-                slot[0].append(i % BLOCK)
-                slot[1].append(w)
-                self.highest[t, i // BLOCK] = max(self.highest[t, i // BLOCK], w)
-        self.postings = [{t: (np.array(at), np.array(w)) for t, (at, w) in b.items()} for b in lists]
-        self.vectors = []
-
-    def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Terms and weights of a text; the weights have length 1."""
-        return unit_vector(Counter(filter(None.__ne__, map(self.terms.get, words_of(text)))), self.idf)
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray) -> list[tuple[float, int]]:
-        """(cosine, example) of the nearest examples with a cosine above 0, nearest first, ties to the smaller position."""
-        bounds = weights @ self.highest[terms]
-        best: list[tuple[float, int]] = []
-        for b in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[b] <= 0 or len(best) == NEIGHBOURS and bounds[b] < -best[-1][0] - 1e-12:
-                break
-            scores = np.zeros(BLOCK)
-            for t, w in zip(terms.tolist(), weights.tolist(), strict=True):
-                if found := self.postings[b].get(t):
-                    scores[found[0]] += w * found[1]
-            best = sorted([*best, *((-scores[i], b * BLOCK + i) for i in np.flatnonzero(scores).tolist())])[:NEIGHBOURS]
-        return [(-s, i) for s, i in best]
-
-    def score(self, text: str | None) -> tuple[float, list[int], list[float]]:
-        terms, weights = self.vector(text)
-        if not len(terms) or not (near := self.nearest(terms, weights)):
-            return self.prior, [], []
-        votes = np.array([1 / (CLOSEST + max(0.0, 1 - s)) for s, _ in near])
-        toxic = self.toxic[[i for _, i in near]]
-        # the prior has the weight of one example that shares nothing
-        return float((votes @ toxic + self.prior) / (votes.sum() + 1)), self.ids[[i for _, i in near]].tolist(), [s for s, _ in near]
-
-
-def unit_vector(counts: Counter, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    terms = np.array(sorted(counts), dtype=np.int64)
-    weights = np.array([counts[t] for t in terms.tolist()], dtype=float) * idf[terms]
-    length = math.sqrt(float(weights @ weights))
-    return (terms, weights / length) if length else (terms[:0], weights[:0])
-
-
-def _distinct_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        seen: dict[int, Counter] = {0: Counter(), 1: Counter()}
-        for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
-            seen[int(toxic)].update(set(words_of(text)))
-        yield pd.DataFrame([(w, t, n) for t in (0, 1) for w, n in seen[t].items()], columns=["word", "toxic", "n"])
+    """Index over the labelled examples: of term t, ``examples[starts[t]:starts[t + 1]]`` hold it, with these ``values``."""
+
+    def __init__(self, terms: dict[bytes, int], weights: np.ndarray, ids: np.ndarray, toxic: np.ndarray, prior: float, postings: tuple[np.ndarray, np.ndarray, np.ndarray]) -> None:
+        """``postings`` are the terms, examples and counts of all words in the examples, by term."""
+        self.terms, self.weights, self.ids, self.toxic, self.prior = terms, weights, ids, toxic, prior
+        term, self.examples, counts = postings
+        values = counts * weights[term]
+        lengths = np.sqrt(np.bincount(self.examples, values * values, minlength=len(ids)))
+        self.values = (values / lengths[self.examples]).astype(np.float32)
+        self.starts = np.r_[0, np.cumsum(np.bincount(term, minlength=len(terms)))]
+
+    @cached_property
+    def common(self) -> np.ndarray:
+        """The values of the first COMMON terms, a row for each."""
+        found = np.zeros((COMMON, len(self.ids)), dtype=np.float32)
+        for t in range(min(COMMON, len(self.terms))):
+            here = slice(self.starts[t], self.starts[t + 1])
+            found[t, self.examples[here]] = self.values[here]
+        return found
+
+    def cosines(self, texts: list[str | None]) -> np.ndarray:
+        """Cosine of each text with each example."""
+        queries = np.zeros((len(texts), COMMON), dtype=np.float32)
+        rare = []
+        for row, text in enumerate(texts):
+            counts = Counter(known(words_of(text), self.terms))
+            if counts:
+                terms = np.fromiter(counts, dtype=np.int64, count=len(counts))
+                values = np.fromiter(counts.values(), dtype=float, count=len(counts)) * self.weights[terms]
+                values /= np.sqrt(values @ values)
+                often = terms < COMMON
+                queries[row, terms[often]] = values[often]
+                rare.append((np.full(len(terms) - often.sum(), row), terms[~often], values[~often]))
+        found = queries @ self.common
+        if rare:
+            rows, terms, values = map(np.concatenate, zip(*rare, strict=True))
+            sizes = self.starts[terms + 1] - self.starts[terms]
+            at = np.arange(sizes.sum()) + np.repeat(self.starts[terms] - np.cumsum(sizes) + sizes, sizes)
+            np.add.at(found.reshape(-1), np.repeat(rows * len(self.ids), sizes) + self.examples[at], np.repeat(values.astype(np.float32), sizes) * self.values[at])
+        return found
+
+    def score(self, texts: list[str | None]) -> Iterator[tuple[float, list[int], list[float]]]:
+        """Score, nearest examples and their cosines of each text; nearest first, ties to the smaller position."""
+        if not len(self.ids):
+            yield from ((self.prior, [], []) for _ in texts)
+            return
+        most = min(NEIGHBOURS, len(self.ids))
+        for start in range(0, len(texts), TOGETHER):
+            found = self.cosines(texts[start : start + TOGETHER])
+            # sums differ in their last digits, which must not part ties
+            least = np.partition(found, -most, axis=1)[:, -most] - 1e-5
+            for cosines, floor in zip(found, least.tolist(), strict=True):
+                near = np.flatnonzero(cosines > max(floor, 0))
+                close = np.minimum(cosines[near].astype(float).round(5), 1)
+                order = np.argsort(-close, kind="stable")[:most]
+                near, close = near[order], close[order]
+                votes = close / (CLOSEST + 1 - close)
+                # the prior has the weight of one example at a cosine of about a half
+                yield float((votes @ self.toxic[near] + self.prior) / (votes.sum() + 1)), self.ids[near].tolist(), close.tolist()
+
+
+def told_apart(with_word: np.ndarray, toxic_with_word: np.ndarray, n: int, toxic: int) -> np.ndarray:
+    """G of each word: twice the log of how much likelier its counts are if it depends on toxicity than if it doesn't."""
+
+    def part(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        return seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))
+
+    found = np.zeros(len(with_word))
+    for of_word, toxic_of_word in ((with_word, toxic_with_word), (n - with_word, toxic - toxic_with_word)):
+        found += part(toxic_of_word, of_word * toxic / max(n, 1)) + part(of_word - toxic_of_word, of_word * (n - toxic) / max(n, 1))
+    return np.maximum(2 * found, 0)
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -125,52 +135,57 @@ def labelled_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(F.broadcast(some), "doc_id")
 
 
-def fit(docs: DataFrame, labels: DataFrame) -> Neighbours:
-    """The index over labelled rows of ``docs``, with document frequencies of all of them."""
-    examples = labelled_examples(docs, labels)
-    n, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    share = toxic / max(n, 1)
-    with_word, in_toxic = F.sum("n"), F.sum(F.col("n") * F.col("toxic"))
-    expected = with_word * share
-    chosen = (
-        examples.mapInPandas(_distinct_words, "word binary, toxic int, n bigint")
-        .groupBy("word")
-        .agg(with_word.alias("docs"), (F.pow(in_toxic - expected, 2) / (expected * (1 - with_word / (n + 1)) * (1 - share) + 1e-9)).alias("chi"))
-        .where((F.col("chi") >= SIGNIFICANT) & (F.col("docs") >= 5))
-        .orderBy(F.desc("chi"), "word")
-        .limit(TERMS)
-        .collect()
-    )
-    terms = {bytes(row["word"]): i for i, row in enumerate(chosen)}
+def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        found = [sorted(Counter(words_of(t)).items()) for t in batch["text"]]
+        words, counts = [b" ".join(w for w, _ in f) for f in found], [array("i", (n for _, n in f)).tobytes() for f in found]
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "words": words, "counts": counts})
 
-    def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: Counter = Counter()
+
+def document_frequencies(docs: DataFrame, terms: dict[bytes, int]) -> np.ndarray:
+    """In how many documents each term occurs; behind them, the number of documents."""
+    shared = docs.sparkSession.sparkContext.broadcast(terms)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        terms = shared.value
+        found = np.zeros(len(terms) + 1, dtype=np.int64)
         for batch in batches:
+            found[-1] += len(batch)
             for text in batch["text"]:
-                found.update(terms.keys() & set(words_of(text)))
-                found[b""] += 1
-        yield pd.DataFrame([(terms.get(w, -1), k) for w, k in found.items()], columns=["term", "n"])
+                found[known(set(words_of(text)), terms)] += 1
+        yield pd.DataFrame({"term": np.flatnonzero(found), "n": found[found > 0]})
 
-    counts = dict(docs.select("text").mapInPandas(frequencies, "term int, n bigint").groupBy("term").agg(F.sum("n")).collect())
-    idf = np.array([math.log((1 + counts.get(-1, 0)) / (1 + counts.get(i, 0))) + 1 for i in range(len(terms))])
+    counts = docs.select("text").mapInPandas(count, "term int, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    found = np.zeros(len(terms) + 1)
+    found[counts["term"].to_numpy()] = counts["n"].to_numpy()
+    return found
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [Counter(filter(None.__ne__, map(terms.get, words_of(t)))) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "terms": [list(c) for c in found], "counts": [list(c.values()) for c in found]})
-
-    rows = examples.mapInPandas(counted, "doc_id bigint, toxic int, terms array<int>, counts array<int>").collect()
-    silent = [r["toxic"] for r in rows if not r["terms"]]
-    # examples with the same leading term lie side by side, which keeps the blocks' bounds low
-    spoken = sorted((r for r in rows if r["terms"]), key=lambda r: (min(r["terms"]), sorted(r["terms"]), r["doc_id"]))
-    return Neighbours(
-        terms,
-        idf,
-        np.array([r["doc_id"] for r in spoken], dtype=np.int64),
-        np.array([r["toxic"] for r in spoken], dtype=float),
-        [unit_vector(Counter(dict(zip(r["terms"], r["counts"], strict=True))), idf) for r in spoken],
-        (sum(silent) + share) / (len(silent) + 1),
-    )
+
+def fit(docs: DataFrame, labels: DataFrame) -> Neighbours:
+    """The index over labelled rows of ``docs``, with document frequencies of all of them."""
+    rows = labelled_examples(docs, labels).mapInPandas(_counted, "doc_id bigint, toxic int, words binary, counts binary").toArrow()
+    rows = rows.sort_by([("doc_id", "ascending"), ("words", "ascending")])
+    toxic, ids = rows["toxic"].to_numpy().astype(float), rows["doc_id"].to_numpy()
+    terms: dict[bytes, int] = {}
+    term, sizes = array("i"), []
+    for words in rows["words"]:
+        found = words.as_py().split()
+        sizes.append(len(found))
+        term.extend([terms.setdefault(w, len(terms)) for w in found])
+    counts = np.frombuffer(b"".join(c.as_py() for c in rows["counts"]), dtype=np.int32)
+    example = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
+    # the most frequent terms come first
+    term = np.frombuffer(term, dtype=np.int32)
+    place = np.empty(len(terms), dtype=np.int32)
+    place[np.argsort(-np.bincount(term, minlength=len(terms)), kind="stable")] = np.arange(len(terms))
+    terms, term = dict(zip(terms, place.tolist(), strict=True)), place[term]
+    order = np.argsort(term, kind="stable")
+    postings = term[order], example[order], counts[order]
+    frequencies = document_frequencies(docs, terms)
+    told = told_apart(np.bincount(term, minlength=len(terms)), np.bincount(term, toxic[example], minlength=len(terms)), len(ids), toxic.sum())
+    weights = (np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])) + 1) * (1 + told**1.5)
+    silent = toxic[np.array(sizes, dtype=int) == 0]
+    return Neighbours(terms, weights, ids, toxic, float((silent.sum() + toxic.sum() / max(len(ids), 1)) / (len(silent) + 1)), postings)
 
 
 def score(docs: DataFrame, model: Neighbours, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -179,7 +194,7 @@ def score(docs: DataFrame, model: Neighbours, keep: tuple[str, ...] = ("doc_id",
 
     @F.pandas_udf("score double, examples array<bigint>, cosines array<double>")
     def near(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.score(t) for t in texts], columns=["score", "examples", "cosines"])
+        return pd.DataFrame(shared.value.score(texts.tolist()), columns=["score", "examples", "cosines"])
 
     return docs.select(*keep, near("text").alias("near")).select(*keep, "near.*")
 

@@ -122,6 +122,17 @@ def test_toxicity_learns_from_examples(spark):
     assert {r.score for r in toxicity.score(docs, toxicity.fit(docs, labels.limit(0))).collect()} == {0.0}
 
 
+def test_toxicity_learns_from_few_labels(spark):
+    # Made-up words stand for insults here; each is in three examples only.
+    insults = ["grumbo", "flarn", "snock"]
+    texts = [(i, " ".join([*words(20, i), *([insults[i % 3]] if i < 9 else [])])) for i in range(60)]
+    docs = spark.createDataFrame([*texts, *((100 + i, f"{w} " + " ".join(words(20, 100 + i))) for i, w in enumerate(insults)), (200, " ".join(words(20, 7)[:20]) + " calm")], "doc_id long, text string")
+    model = toxicity.fit(docs, spark.createDataFrame([(i, int(i < 9)) for i in range(60)], "doc_id long, toxic int"))
+    found = {r.doc_id: r for r in toxicity.score(docs, model).collect()}
+    assert all(found[100 + i].score >= 0.5 and set(found[100 + i].examples[:3]) == {i, i + 3, i + 6} for i in range(3))
+    assert all(found[i].score < 0.5 for i in range(9, 60)) and found[200].examples[0] == 7
+
+
 def test_neighbours_equal_brute_force_on_small_tables(spark):
     vectors = np.random.default_rng(7).normal(size=(200, 8)).tolist()
     rows = [(i, v) for i, v in enumerate(vectors)] + [(300 + i, vectors[3]) for i in range(20)] + [(400, None), (401, [0.0] * 8), (402, [float("nan")] * 8), (403, []), (None, vectors[0])]
