@@ -5,10 +5,11 @@ records of one source) stand in order; every ``FANOUT`` consecutive nodes become
 one parent, level by level, until one node is left: the subroot. The subroots,
 ordered by tree, become the root in the same way.
 
-Each level is an equijoin of the nodes with themselves: a node asks for the slots
-of its run by their computed indices, and the node in slot zero emits the parent.
-The join key is the run, which holds 16 rows at most, so a tree with a third of
-all records spreads like any other. On the way down every node takes over its
+Each level is an equijoin of the nodes with themselves. Index arithmetic gives a
+node its run and its slot in it; it meets its siblings under the run's index, their
+slots tell which stand before and behind it, and the node in slot zero emits the
+parent. A run holds 16 nodes at most, so a tree with a third of all records spreads
+like any other, and the rows stay where the join has put them. On the way down every node takes over its
 parent's proof.
 
 Rows: a null value is framed as ``-`` and so differs from an empty one. Null
@@ -64,24 +65,22 @@ def _numbered(nodes: DataFrame, *order: str) -> DataFrame:
 
 
 def _with_siblings(nodes: DataFrame, asking: Column) -> DataFrame:
-    """The ``asking`` nodes with their run and the hashes before and after them in it."""
-    dealt = nodes.withColumn("run", F.floor(F.col("index") / FANOUT)).repartition("tree", "run")
-    start = F.col("run") * FANOUT
-    slots = F.sequence(start, F.least(start + FANOUT, F.col("size")) - 1)
-    asked = dealt.where(asking).withColumn("slot", F.explode(slots))
-    siblings = dealt.select("tree", "run", F.col("index").alias("slot"), F.col("hash").alias("sibling"))
-    found = asked.join(siblings, ["tree", "run", "slot"]).groupBy("tree", "run", "index")
-    found = found.agg(*(F.first(c).alias(c) for c in ("size", "hash", "row")), F.sort_array(F.collect_list(F.struct("slot", "sibling"))).alias("all"))
-    side = lambda keep: F.array_join(F.filter("all", keep)["sibling"], "")
-    before, after = side(lambda s: s["slot"] < F.col("index")), side(lambda s: s["slot"] > F.col("index"))
-    return found.withColumns({"before": before, "after": after}).drop("all")
+    """The ``asking`` nodes with their run and the hashes in the slots before and after theirs."""
+    slot = F.pmod("index", F.lit(FANOUT))
+    dealt = nodes.withColumns({"slot": slot, "run": ((F.col("index") - slot) / FANOUT).cast("long")}).repartition("tree", "run")
+    siblings = dealt.select("tree", "run", F.struct("slot", "hash").alias("sibling"))
+    found = dealt.where(asking).join(siblings, ["tree", "run"]).groupBy("tree", "run", "slot")
+    found = found.agg(*(F.first(c).alias(c) for c in ("index", "size", "hash", "row")), F.sort_array(F.collect_list("sibling")).alias("all"))
+    side = lambda keep: F.array_join(F.filter("all", keep)["hash"], "")
+    before, after = side(lambda s: s["slot"] < F.col("slot")), side(lambda s: s["slot"] > F.col("slot"))
+    return found.withColumns({"before": before, "after": after}).drop("all", "slot")
 
 
 def _levels(nodes: DataFrame) -> list[DataFrame]:
     """``nodes`` and all levels above them; each tree ends with one node."""
     levels, most = [nodes], nodes.agg(F.max("size")).first()[0] or 0
     while most > 1:
-        heads = _with_siblings(levels[-1].where("size > 1"), F.col("index") % FANOUT == 0)
+        heads = _with_siblings(levels[-1].where("size > 1"), F.col("slot") == 0)
         parent = digest(F.col("before"), F.col("hash"), F.col("after")).alias("hash")
         size = F.ceil(F.col("size") / FANOUT).alias("size")
         levels.append(stored(heads.select("tree", F.col("run").alias("index"), size, parent, F.lit(None).cast("string").alias("row"))))
@@ -113,7 +112,7 @@ def manifest(records: DataFrame, tree: str, position: str, leaf: Column) -> Data
     """
     # null comes before the empty text
     name = F.coalesce(F.concat(F.lit("="), tree), F.lit(""))
-    leaves = records.select(name.alias("tree"), F.col(position).alias("position"), leaf.alias("hash"), F.struct("*").alias("row"))
+    leaves = stored(records.select(name.alias("tree"), F.col(position).alias("position"), leaf.alias("hash"), F.struct("*").alias("row")))
     levels = _levels(_numbered(leaves, "position"))
     subroots = None
     for nodes in levels:
