@@ -62,17 +62,19 @@ def credit_keys(ledger: DataFrame) -> DataFrame:
 
 
 def transfer_key_pairs(
-    ledger: DataFrame, window_days: int = TRANSFER_WINDOW_DAYS, amounts: DataFrame | None = None
+    ledger: DataFrame, window_days: int = TRANSFER_WINDOW_DAYS, amounts: DataFrame | None = None, credits_of: DataFrame | None = None
 ) -> DataFrame:
     """Every (debit key, credit key) pair the transfer rule links.
 
+    Debits are those of ``ledger``, credits those of ``credits_of`` (by default, the same rows).
+
     Debit keys sit in one bin of ``window_days + 1`` days; a credit key looks
     into the (at most two) bins its window touches, so each pair is found once.
     ``amounts`` (a column ``amount``) optionally restricts the keys to those
     rounded amounts, for incremental relabelling.
     """
     width = window_days + 1
-    dk, ck = debit_keys(ledger), credit_keys(ledger)
+    dk, ck = debit_keys(ledger), credit_keys(ledger if credits_of is None else credits_of)
     if amounts is not None:
         dk = dk.join(amounts, "amount", "left_semi")
         ck = ck.join(amounts, "amount", "left_semi")
@@ -194,20 +196,22 @@ def match_transfer_debits(ledger: DataFrame, window_days: int = TRANSFER_WINDOW_
     return flag_transfers(ledger, window_days).filter("debit_matched").select("row_hash").distinct()
 
 
-def transfer_pairs(ledger: DataFrame, window_days: int = TRANSFER_WINDOW_DAYS) -> DataFrame:
+def transfer_pairs(ledger: DataFrame, window_days: int = TRANSFER_WINDOW_DAYS, credits_of: DataFrame | None = None) -> DataFrame:
     """Every (debit row, credit row) pair the transfer rule links.
 
-    Key pairs come from the bounded key-level band join; rows are then
-    attached on their exact (bank, date, rounded amount).
+    Debits are those of ``ledger``, credits those of ``credits_of`` (by default,
+    the same rows). Key pairs come from the bounded key-level band join; rows are
+    then attached on their exact (bank, date, rounded amount).
     """
-    pairs = transfer_key_pairs(ledger, window_days)
+    credits_of = ledger if credits_of is None else credits_of
+    pairs = transfer_key_pairs(ledger, window_days, credits_of=credits_of)
     debits = ledger.filter(_amount_or_zero("debit_amount") > 0).select(
         F.col("row_hash").alias("debit_hash"),
         F.col("bank_code").alias("debit_bank"),
         F.col("transaction_date").alias("debit_date"),
         cents("debit_amount").alias("amount"),
     )
-    credits = ledger.filter(_amount_or_zero("credit_amount") > 0).select(
+    credits = credits_of.filter(_amount_or_zero("credit_amount") > 0).select(
         F.col("row_hash").alias("credit_hash"),
         F.col("bank_code").alias("credit_bank"),
         F.col("transaction_date").alias("credit_date"),

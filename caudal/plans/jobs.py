@@ -11,25 +11,28 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.functions import parse_amount, parse_date
-from caudal.operators import changes
+from caudal.operators import balances, changes
 from caudal.operators import cycles as cy
 from caudal.operators import marts
 from caudal.operators import normalize as nz
 from caudal.operators import quality as qa
 from caudal.operators import reports as rp
+from caudal.operators import settlement
 from caudal.operators import transfers as tr
 from caudal.plans import layers as ly
 from caudal.plans.ledger import Layers, layers_from_bronze, silver_ledger
 from caudal.sources import landing, sinks
 from caudal.sources import statements as st
 from caudal.sources import workbooks as wb
-from caudal.sources.bronze import BBVA, ITAU, SCOTIA, Bronze, bronze_schema, read_bronze, read_table
-from caudal.sources.store import TableStore
+from caudal.sources.bronze import BBVA, ITAU, SCOTIA, BankSpec, Bronze, bronze_schema, read_bronze, read_table
+from caudal.sources.store import TABLES, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -142,6 +145,11 @@ def transfer_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     return tr.transfer_pairs(_ledger(spark, source_dir))
 
 
+def settle_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each linked debit and credit with the one movement that settles it, or none."""
+    return settlement.settle_transfers(_ledger(spark, source_dir))
+
+
 # ---------------------------------------------------------------- layer builds
 
 def _layers(spark: SparkSession, source_dir: str) -> Layers:
@@ -149,16 +157,25 @@ def _layers(spark: SparkSession, source_dir: str) -> Layers:
     return Layers(silver=_ledger(spark, source_dir))
 
 
+@contextmanager
+def _replacing(spark: SparkSession, source_dir: str) -> Iterator[TableStore]:
+    """A new build; once all its tables are written, they replace the published ones of the same names."""
+    store = TableStore.for_source(spark, source_dir)
+    build = store.new_build()
+    yield build
+    store.publish(TABLES, build)
+
+
 def build_silver_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild and write the silver ledger ``stg_movimientos`` in full."""
-    store = TableStore.for_source(spark, source_dir).new_build()
-    return ly.write_silver(spark, Bronze.read(spark, source_dir), store)
+    """Rebuild, write and publish the silver ledger ``stg_movimientos`` in full."""
+    with _replacing(spark, source_dir) as build:
+        return ly.write_silver(spark, Bronze.read(spark, source_dir), build)
 
 
 def _build_gold(spark: SparkSession, source_dir: str, name: str, df: DataFrame, columns: list[str]) -> DataFrame:
-    store = TableStore.for_source(spark, source_dir).new_build()
-    store.write(df.select(*columns), "gold", name)
-    return store.read("gold", name, columns)
+    with _replacing(spark, source_dir) as build:
+        build.write(df.select(*columns), "gold", name)
+        return build.read("gold", name, columns)
 
 
 def build_fact_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -211,12 +228,15 @@ def build_yearly_cashflow(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- layers and tests
 
 def materialize_layers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild silver then gold as stored tables, test them, count them back."""
-    store = TableStore.for_source(spark, source_dir)
-    label, build = ly.source_fingerprint(spark, source_dir), store.new_build()
-    counts = ly.materialize_layers(spark, Bronze.read(spark, source_dir), build)
-    store.publish(label, build)
-    return counts
+    """Rebuild silver then gold as stored tables, test them, count them back.
+
+    The tables replace the published ones if no test fails.
+    """
+    store, label = TableStore.for_source(spark, source_dir), ly.source_fingerprint(spark, source_dir)
+    made = ly.release(spark, Bronze.read(spark, source_dir), store)
+    if made.published:
+        store.publish(label, made.build)
+    return ly.table_counts(made.build)
 
 
 def _stored_layers(spark: SparkSession, source_dir: str) -> tuple[TableStore, qa.BuiltTables]:
@@ -420,11 +440,15 @@ def _listing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _ingest_csv(spark: SparkSession, source_dir: str, spec) -> DataFrame:
-    store = TableStore.for_source(spark, source_dir).new_build()
-    rows, rejected = st.statement_rows(_listing(spark, source_dir), spec)
-    store.write(st.rejected_files_report(rejected), "quarantine", f"{spec.table}_files")
-    store.write(rows, "bronze", store.bronze_table(spec.table))
-    return store.read("bronze", store.bronze_table(spec.table), list(bronze_schema(spec).fieldNames()))
+    with _replacing(spark, source_dir) as build:
+        rows, rejected = st.statement_rows(_listing(spark, source_dir), spec)
+        build.write(st.rejected_files_report(rejected), "quarantine", f"{spec.table}_files")
+        return _write_bronze(build, spec, rows)
+
+
+def _write_bronze(build: TableStore, spec: BankSpec, rows: DataFrame) -> DataFrame:
+    build.write(rows, "bronze", build.bronze_table(spec.table))
+    return build.read("bronze", build.bronze_table(spec.table), list(bronze_schema(spec).fieldNames()))
 
 
 def ingest_scotia_files(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -443,9 +467,13 @@ def render_workbook_cells(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ingest_itau_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Turn the statement sheet of every workbook into bronze itau rows."""
-    store = TableStore.for_source(spark, source_dir).new_build()
-    store.write(wb.workbook_rows(read_table(spark, source_dir, "itau_cells")), "bronze", store.bronze_table(ITAU.table))
-    return store.read("bronze", store.bronze_table(ITAU.table), list(bronze_schema(ITAU).fieldNames()))
+    with _replacing(spark, source_dir) as build:
+        return _write_bronze(build, ITAU, wb.workbook_rows(read_table(spark, source_dir, "itau_cells")))
+
+
+def prove_workbook_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each workbook's running balance follows from its amounts, and where it doesn't."""
+    return balances.prove_balances(wb.workbook_lines(read_table(spark, source_dir, "itau_cells")))
 
 
 def select_changed_files(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -464,17 +492,18 @@ def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     build = store.new_build()
     counts = sinks.load_bronze(Bronze.read(spark, source_dir), build)
     store.publish("bronze", build)
+    store.publish(TABLES, build)
     return counts
 
 
 def quarantine_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze rows that never reach the ledger, with the reason; written to
     the quarantine layer."""
-    store = TableStore.for_source(spark, source_dir).new_build()
-    store.write(nz.quarantine_rows(Bronze.read(spark, source_dir)), "quarantine", "rejected_rows")
-    return store.read(
-        "quarantine", "rejected_rows", ["bank_code", "reason", "_sdc_filename", "_sdc_batched_at", "fecha", "description"]
-    )
+    with _replacing(spark, source_dir) as build:
+        build.write(nz.quarantine_rows(Bronze.read(spark, source_dir)), "quarantine", "rejected_rows")
+        return build.read(
+            "quarantine", "rejected_rows", ["bank_code", "reason", "_sdc_filename", "_sdc_batched_at", "fecha", "description"]
+        )
 
 
 def file_load_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ from __future__ import annotations
 import hashlib
 import logging
 import threading
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.operators import marts
@@ -20,11 +21,13 @@ from caudal.operators import quality as qa
 from caudal.plans.ledger import silver_ledger
 from caudal.plans.upsert import LedgerTable
 from caudal.sources.bronze import Bronze
-from caudal.sources.store import TableStore
+from caudal.sources.store import TABLES, TableStore
 
 log = logging.getLogger(__name__)
 
 SILVER_TABLE = "stg_movimientos"
+#: Label of builds that passed all data tests.
+RELEASES = "releases"
 
 FACT_COLUMNS = marts.FACT_COLUMNS
 DIM_BANK_COLUMNS = ["bank_code", "bank_name"]
@@ -53,14 +56,14 @@ GOLD_TABLES = [
 GOLD_COLUMNS = dict(GOLD_TABLES)
 
 
-def _derive(spark: SparkSession, store: TableStore, name: str) -> DataFrame:
+def _derive(spark: SparkSession, store: TableStore, name: str, banks: DataFrame | None) -> DataFrame:
     def gold(n: str) -> DataFrame:
         return store.read("gold", n)
 
     silver = LedgerTable(store, "silver", SILVER_TABLE).read()
     builders = {
         "fact_transactions": lambda: marts.fact_transactions(silver),
-        "dim_bank": lambda: marts.dim_bank(spark),
+        "dim_bank": lambda: marts.dim_bank(spark) if banks is None else banks,
         "dim_date": lambda: marts.dim_date(silver),
         "agg_monthly_cashflow": lambda: marts.monthly_cashflow(gold("fact_transactions")),
         "agg_monthly_cashflow_total": lambda: marts.monthly_cashflow_total(gold("agg_monthly_cashflow")),
@@ -78,10 +81,13 @@ def write_silver(spark: SparkSession, bronze: Bronze, store: TableStore) -> Data
     return table.read()
 
 
-def write_gold(spark: SparkSession, store: TableStore) -> None:
-    """Rebuild every gold table from the stored silver ledger, in order."""
-    for name, columns in GOLD_TABLES:
-        store.write(_derive(spark, store, name), "gold", name)
+def write_gold(spark: SparkSession, store: TableStore, banks: DataFrame | None = None) -> None:
+    """Rebuild every gold table from the stored silver ledger, in order.
+
+    ``banks`` is the bank dimension; without it, it holds the three banks under their usual names.
+    """
+    for name, _ in GOLD_TABLES:
+        store.write(_derive(spark, store, name, banks), "gold", name)
 
 
 def built_tables(store: TableStore) -> qa.BuiltTables:
@@ -96,20 +102,46 @@ def built_tables(store: TableStore) -> qa.BuiltTables:
     )
 
 
-def materialize_layers(spark: SparkSession, bronze: Bronze, store: TableStore) -> DataFrame:
-    """Write silver, then gold; test the written tables; count them back.
+@dataclass(frozen=True)
+class Release:
+    """A build offered to readers, with the data tests it failed (model, column_name, check, failures)."""
+
+    build: TableStore
+    failed: list[Row]
+
+    @property
+    def published(self) -> bool:
+        return not self.failed
+
 
-    Returns one row per written table (layer, table_name, row_count), each
-    count taken from the table as read back by layer and name.
+def release(spark: SparkSession, bronze: Bronze, store: TableStore, banks: DataFrame | None = None) -> Release:
+    """Write all silver and gold tables as a new build, test them, and publish them together if no test fails.
+
+    A build is published by one marker file. Readers that take all tables from
+    ``live_release(store)`` therefore see one build as a whole: this one, or the
+    previous one where a test failed or the run broke off.
     """
-    write_silver(spark, bronze, store)
-    write_gold(spark, store)
-    failures = qa.run_quality_suite(built_tables(store)).filter(F.col("failures") > 0).collect()
-    for row in failures:
-        log.warning("data test failed: %s.%s %s: %d rows", row.model, row.column_name, row.check, row.failures)
-    written = [("silver", SILVER_TABLE)] + [("gold", name) for name, _ in GOLD_TABLES]
+    build = store.new_build()
+    write_silver(spark, bronze, build)
+    write_gold(spark, build, banks)
+    found = Release(build, qa.run_quality_suite(built_tables(build)).filter(F.col("failures") > 0).collect())
+    for row in found.failed:
+        log.warning("not published, data test failed: %s.%s %s: %d rows", row.model, row.column_name, row.check, row.failures)
+    if found.published:
+        store.publish(RELEASES, build)
+        store.publish(TABLES, build)
+    return found
+
+
+def live_release(store: TableStore) -> TableStore | None:
+    """The newest build that passed its data tests, if any."""
+    return store.published(RELEASES)
+
+
+def table_counts(store: TableStore) -> DataFrame:
+    """Row count of each silver and gold table of a build (layer, table_name, row_count), as read back."""
     counts = None
-    for layer, name in written:
+    for layer, name in [("silver", SILVER_TABLE)] + [("gold", name) for name, _ in GOLD_TABLES]:
         table = LedgerTable(store, layer, name).read() if layer == "silver" else store.read(layer, name)
         c = table.agg(
             F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("long").alias("row_count")

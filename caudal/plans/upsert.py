@@ -126,7 +126,7 @@ class LedgerTable:
 
         batch_amounts = movement_amounts(new_rows)
         near = kept.filter(F.col("transaction_date").between(F.lit(near_lo), F.lit(near_hi)))
-        affected = _rows_with_amounts(near, batch_amounts)
+        affected = rows_with_amounts(near, batch_amounts)
 
         to_label = winners.unionByName(affected.select(*HASHED_COLUMNS))
         key_source = winners.unionByName(kept.select(*HASHED_COLUMNS))
@@ -177,7 +177,8 @@ class LedgerTable:
                     self._apply(staging)
 
 
-def _rows_with_amounts(rows: DataFrame, amounts: DataFrame) -> DataFrame:
+def rows_with_amounts(rows: DataFrame, amounts: DataFrame) -> DataFrame:
+    """``rows`` whose rounded debit or credit is in ``amounts``."""
     credit = F.coalesce("credit_amount", F.lit(0))
     debit = F.coalesce("debit_amount", F.lit(0))
     per_row = rows.select(

@@ -21,6 +21,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Label of builds whose tables replace earlier ones of the same names.
+TABLES = "tables"
+
 
 def _namespace(source_dir: str) -> str:
     name = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(source_dir.rstrip("/"))) or "source"
@@ -55,13 +58,26 @@ class TableStore:
         fs, marker = self._folder(f"{self.root}/published/{label}/{os.path.basename(build.root)}")
         fs.create(marker, True).close()
 
+    def all_published(self, label: str) -> list[TableStore]:
+        """The builds published under ``label``, oldest first."""
+        fs, folder = self._folder(f"{self.root}/published/{label}")
+        names = sorted(status.getPath().getName() for status in fs.listStatus(folder)) if fs.exists(folder) else []
+        return [TableStore(self.spark, f"{self.root}/builds/{name}") for name in names]
+
     def published(self, label: str) -> TableStore | None:
         """The newest build published under ``label``, if any."""
-        fs, folder = self._folder(f"{self.root}/published/{label}")
-        if not fs.exists(folder):
-            return None
-        builds = [status.getPath().getName() for status in fs.listStatus(folder)]
-        return TableStore(self.spark, f"{self.root}/builds/{max(builds)}") if builds else None
+        builds = self.all_published(label)
+        return builds[-1] if builds else None
+
+    def live(self, layer: str, name: str) -> TableStore:
+        """The build that holds the newest published version of table ``layer/name``.
+
+        A build replaces the tables it holds; others stay as they were.
+        """
+        for build in reversed(self.all_published(TABLES)):
+            if build.exists(layer, name):
+                return build
+        raise LookupError(f"no published table {layer}/{name} under {self.root}")
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"

@@ -73,12 +73,11 @@ def render_workbook_cells(cells: DataFrame) -> DataFrame:
     )
 
 
-def workbook_rows(cells: DataFrame, load_time: dt.datetime = DEFAULT_LOAD_TIME, sheet: str = STATEMENT_SHEET) -> DataFrame:
-    """Bronze itau rows from the cells of the statement sheet of each workbook.
+def workbook_lines(cells: DataFrame, sheet: str = STATEMENT_SHEET) -> DataFrame:
+    """Lines of the statement sheet of each workbook: file_name, row_number and the statement's columns as text.
 
     Rows above the header are skipped; the header row names the columns by
-    position; each later row with at least one stored cell becomes a row.
-    Balance lines are dropped.
+    position; each later row with at least one stored cell becomes a line.
     """
     rendered = render_workbook_cells(cells.filter(F.col("sheet_name") == sheet))
     header = (
@@ -89,10 +88,14 @@ def workbook_rows(cells: DataFrame, load_time: dt.datetime = DEFAULT_LOAD_TIME,
         .agg(F.min("column_number").alias("column_number"))
     )
     data = rendered.filter(F.col("row_number") > HEADER_ROW).join(header, ["file_name", "column_number"], "left")
-    rows = data.groupBy("file_name", "row_number").agg(
+    return data.groupBy("file_name", "row_number").agg(
         *[F.max(F.when(F.col("name") == c, F.col("value"))).alias(c) for c in ITAU.columns]
     )
-    out = rows.select(
+
+
+def workbook_rows(cells: DataFrame, load_time: dt.datetime = DEFAULT_LOAD_TIME, sheet: str = STATEMENT_SHEET) -> DataFrame:
+    """Bronze itau rows from the lines of each workbook, without its balance lines."""
+    out = workbook_lines(cells, sheet).select(
         *ITAU.columns,
         F.col("file_name").alias("_sdc_filename"),
         F.lit(ITAU.table).alias("_sdc_stream"),
