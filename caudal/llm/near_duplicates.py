@@ -7,11 +7,12 @@ a shingle meets. Documents that agree on a band of coordinates share a bucket.
 
 Links are confirmed on the full sets. Documents with equal sets count as one.
 In each bucket every document is first compared with one other, picked anew in
-each round; documents already connected need no comparison, nor do those with
-too many shingles of their own to reach the similarity with anything. What is
-left after that, the few outside a bucket's largest component, is compared with
-the whole bucket, so no link between components is lost and groups of thousands
-of copies don't turn into all their pairs.
+each round; documents already connected need no comparison. After the first round
+the open documents move to new buckets, one for each of their rarest shingles, of
+which similar sets always share one; so documents that only have common passages
+part. What is left after that, the few outside a bucket's largest component, is
+compared with the whole bucket: no link between components is lost, and groups of
+thousands of copies don't turn into all their pairs.
 
 Rows: null and empty texts, and texts without words, have no shingles and no
 links. A text with fewer words than a shingle is one shingle. A null ``doc_id``
@@ -27,7 +28,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.llm.common import likely_among, read_table, stored
@@ -36,7 +37,7 @@ from caudal.llm.graph import components
 #: A pair at a similarity of 0.8 shares none of the bands about once in 80,000 times.
 BANDS, BAND_ROWS = 48, 7
 CIRCLE = 1 << 22
-#: Comparisons with whole buckets start once they are this few for each document in a bucket.
+#: Comparisons with whole buckets start once they are this few for each entry in a bucket.
 FEW, ROUNDS = 4, 6
 REMEMBERED = 1_000_000
 SEED = 20_240_601
@@ -109,37 +110,69 @@ def _bytes(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"), F.xxhash64("text").alias("tie"))
 
 
+def _node() -> Column:
+    """What stands for a set: the smallest document that has it, told from other sets under the same id by its digest."""
+    return F.struct("doc_id", F.hash("digest").alias("set")).alias("node")
+
+
 def _sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """node, digest and shingles of the documents that stand for their sets."""
+    """node and shingles of the documents that stand for their sets."""
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = _WordHashes()
         for batch in batches:
             sets = [shingle_set(t, words, hashes) for t in batch["text"]]
             digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
-            yield pd.DataFrame({"node": batch["doc_id"], "digest": digests, "shingles": [s.view(np.int64) for s in sets]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "digest": digests, "shingles": [s.view(np.int64) for s in sets]})
 
-    ids = nodes.select(F.col("node").alias("doc_id"))
+    ids = nodes.select("node.doc_id")
     wanted = likely_among(_bytes(docs), ids, "doc_id").join(ids, "doc_id", "left_semi")
-    found = wanted.mapInPandas(build, "node bigint, digest binary, shingles array<bigint>")
-    # of rows with equal ids, the one whose set the node stands for
-    return found.join(nodes, ["node", "digest"], "left_semi").dropDuplicates(["node"]).drop("digest")
+    found = wanted.mapInPandas(build, "doc_id bigint, digest binary, shingles array<bigint>")
+    # rows may have equal ids: each node stands for one of their sets
+    found = found.select(_node(), "shingles")
+    return found.join(nodes, "node", "left_semi").dropDuplicates(["node"])
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets (node, n, shingles) may share at least ``percent`` of their union.
 
+    Values that stand for several shingles of a set hide some that are shared. With
+    whole hashes there are none, and the answer is exact.
+    """
+    a, b = (sets.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("shingles").alias(f"in_{x}")) for x in "ab")
+    hidden = F.least(F.col("n_a") - F.size("in_a"), F.col("n_b") - F.size("in_b"))
+    both = pairs.join(a, "a").join(b, "b").withColumn("both", F.size(F.array_intersect("in_a", "in_b")) + hidden)
+    return both.where(100 * F.col("both") >= percent * (F.col("n_a") + F.col("n_b") - F.col("both"))).select("a", "b")
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets share at least ``percent`` of their union."""
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, many: bool) -> DataFrame:
+    """The pairs (a, b) whose sets share at least ``percent`` of their union.
+
+    ``many`` pairs are first tried with 16 bits of each shingle, which moves a
+    quarter and can't miss one.
+    """
     pairs = stored(pairs)
-    sets = likely_among(sets, pairs.select(F.explode(F.array("a", "b")).alias("node")), "node")
-    a, b = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"in_{x}")) for x in "ab")
-    both = pairs.join(a, "a").join(b, "b").withColumn("both", F.size(F.array_intersect("in_a", "in_b")))
-    return both.where(100 * F.col("both") >= percent * (F.size("in_a") + F.size("in_b") - F.col("both"))).select("a", "b")
+    sets = likely_among(sets, pairs.select(F.explode(F.array("a", "b")).alias("node")), "node").withColumn("n", F.size("shingles"))
+    if many:
+        short = F.array_distinct(F.transform("shingles", lambda s: F.shiftright(s, 48).cast("smallint")))
+        pairs = stored(_similar(pairs, sets.withColumn("shingles", short), percent))
+    return _similar(pairs, sets, percent)
+
 
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """node, n, common and bucket: each set under those of its shingles that it must share one of with any similar set.
 
-def _own(sets: DataFrame) -> DataFrame:
-    """node and own: how many of its shingles are in no other set."""
-    shingles = sets.select("node", F.explode("shingles").alias("shingle"))
-    own = shingles.groupBy("shingle").agg(F.count("*").alias("sets"), F.first("node").alias("node")).where("sets = 1")
-    return own.groupBy("node").agg(F.count("*").alias("own"))
+    Shingles are put in one order for all sets, those in the fewest sets first.
+    Similar sets then share one of the first ``100 - percent`` percent and one
+    more. Shingles that no other set has can't be shared, so they only take up
+    places; ``common`` is the number of the others.
+    """
+    shingles = sets.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1"), "shingle")
+    shared = shared.groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("shared"))
+    shared = shared.withColumn("common", F.size("shared"))
+    places = F.expr(f"n - ({percent} * n + 99) div 100 + 1 - (n - common)").cast("int")
+    return shared.withColumn("places", places).where("places > 0").select("node", "n", "common", F.explode(F.slice("shared", F.lit(1), F.col("places"))["shingle"]).alias("bucket"))
 
 
 def _may_link(percent: int):
@@ -149,14 +182,13 @@ def _may_link(percent: int):
 
 
 def linked_sets(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
-    """node and root for the nodes of ``classes`` (node, digest, n, bands) that have a link."""
+    """node and root for the nodes of ``classes`` (node, n, bands) that have a link."""
     posted = classes.select("node", F.posexplode("bands").alias("band", "value")).select("node", F.xxhash64("band", "value").alias("bucket"))
-    shared = posted.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").drop("size")
+    shared = stored(posted.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").drop("size"))
     sizes = classes.select("node", "n", F.col("n").alias("common"))
-    members = stored(posted.join(shared, "bucket").join(sizes, "node").withColumn("turn", F.pmod("bucket", F.lit(4))).withColumn("root", F.col("node")))
+    members = stored(likely_among(posted, shared, "bucket").join(shared, "bucket").join(sizes, "node").withColumn("turn", F.pmod("bucket", F.lit(4))).withColumn("root", F.col("node")))
     nodes = members.select("node").distinct()
-    sets = stored(_sets(docs, classes.join(nodes, "node", "left_semi").select("node", "digest"), words))
-    count = nodes.count()
+    sets = stored(_sets(docs, nodes, words))
     links = members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     roots = components(links)
     before = float("inf")
@@ -170,11 +202,11 @@ def linked_sets(docs: DataFrame, classes: DataFrame, words: int, percent: int) -
         # buckets whose documents are all connected need no further look
         here = members.join(main.select("bucket", "main"), "bucket")
         if turn == 1:
-            open_sets = sets.join(here.select("node").distinct(), "node", "left_semi")
-            members = here.drop("common", "main").join(_own(open_sets), "node", "left")
-            members = stored(members.withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))).drop("own").where(100 * F.col("common") >= percent * F.col("n")))
+            connected = here.select("node", "root").distinct()
+            posted = _rarest(sets.join(connected, "node", "left_semi"), percent).join(connected, "node")
+            members = stored(posted.withColumn("turn", F.pmod("bucket", F.lit(4))))
             continue
-        last = turn == ROUNDS or left <= FEW * BANDS * count or left > before / 2
+        last = turn == ROUNDS or left <= FEW * members.count() or (turn > 1 and left > before / 2)
         before = left
         if last:
             others = here.where("root <> main").select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("n").alias("n_a"), F.col("common").alias("common_a"))
@@ -189,7 +221,7 @@ def linked_sets(docs: DataFrame, classes: DataFrame, words: int, percent: int) -
             .select(F.greatest("a", "node").alias("a"), F.least("a", "node").alias("b"))
             .distinct()
         )
-        links = stored(links.union(_confirmed(pairs, sets, percent)))
+        links = stored(links.union(_confirmed(pairs, sets, percent, many=last)))
         roots = stored(components(links))
         if last:
             break
@@ -200,10 +232,10 @@ def linked_sets(docs: DataFrame, classes: DataFrame, words: int, percent: int) -
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id (the smallest doc_id that links reach) and kept, for each row of ``docs``."""
     rows = stored(sketches(docs, words))
-    classes = rows.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
-    classes = stored(classes)
+    classes = rows.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
+    classes = stored(classes.select("digest", _node(), "n", "bands"))
     roots = linked_sets(docs, classes, words, percent)
-    named = classes.select("digest", "node").join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("component"))
+    named = classes.select("digest", "node").join(roots, "node", "left").select("digest", F.coalesce("root", "node")["doc_id"].alias("component"))
     return (
         rows.drop("bands")
         .join(named, "digest", "left")

@@ -7,10 +7,13 @@ few labels or a rare insult are enough, while the many words that say nothing
 about toxicity can't drown the few that do. A text's nearest examples vote, nearer
 ones more, and are the evidence.
 
-Cosines with all examples are computed exactly: a matrix product covers the
-``COMMON`` most frequent terms, an inverted index the others. The examples are at
-most ``EXAMPLES`` labelled rows, picked by a hash of their ids, so the index can be
-sent to every task.
+The nearest examples are exact. An inverted index is read in full for the rarer
+terms. The ``COMMON`` most frequent ones are in nearly every example; for them the
+index knows the largest value in each block of examples, and blocks whose bound
+stays below the nearest examples found so far are skipped. Examples are ordered by
+length, which makes the bounds tight. The examples are at
+most ``EXAMPLES`` labelled rows with ``WORDS`` distinct words together, picked by a
+hash of their ids, so the index can be sent to every task. Words are 64-bit hashes.
 
 Rows: texts without any term, null and empty ones too, score as such examples
 do on average. Labels that are null, or whose document is missing, are left out;
@@ -19,19 +22,26 @@ of repeated labels the toxic one counts. Without labels every score is 0.
 
 from __future__ import annotations
 
-from array import array
-from collections import Counter
-from collections.abc import Iterable, Iterator
+import hashlib
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.llm.common import read_table
+from caudal.llm.common import read_table, stored
 
 EXAMPLES, COMMON, NEIGHBOURS = 20_000, 512, 15
+#: The examples have so many distinct words at most, each counted once per example: what the driver holds and sends out.
+WORDS = 4_000_000
+REMEMBERED = 500_000
+#: Examples of one block, and blocks that each text meets first.
+BLOCK, FIRST = 16, 8
+#: Sums differ in their last digits, which must not part ties or close a block.
+SLACK = 1e-5
 #: Texts that are compared with the examples at once.
 TOGETHER = 64
 #: An example at cosine 1 weighs 1 / CLOSEST.
@@ -41,55 +51,109 @@ CLOSEST = 0.05
 _PARTS = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
 
 
-def words_of(text: str | None) -> list[bytes]:
-    return (text or "").lower().encode("utf-8", "replace").translate(_PARTS).split()
+class Words:
+    """Reads texts as distinct 64-bit word hashes with their counts; remembers hashes while there is room."""
 
+    def __init__(self) -> None:
+        self.hashes: dict[bytes, int] = {}
 
-def known(words: Iterable[bytes], terms: dict[bytes, int]) -> list[int]:
-    return [t for t in map(terms.get, words) if t is not None]
+    def _hash(self, word: bytes) -> int:
+        found = self.hashes.get(word)
+        if found is None:
+            if len(self.hashes) >= REMEMBERED:
+                self.hashes.clear()
+            found = self.hashes[word] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little", signed=True)
+        return found
+
+    def counts(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        words = (text or "").lower().encode("utf-8", "replace").translate(_PARTS).split()
+        return np.unique(np.fromiter(map(self._hash, words), dtype=np.int64, count=len(words)), return_counts=True)
+
+
+def places(words: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """Where each word stands in the sorted ``terms``; -1 for others."""
+    if not len(terms):
+        return np.full(len(words), -1)
+    at = np.minimum(np.searchsorted(terms, words), len(terms) - 1)
+    return np.where(terms[at] == words, at, -1)
 
 
 class Neighbours:
-    """Index over the labelled examples: of term t, ``examples[starts[t]:starts[t + 1]]`` hold it, with these ``values``."""
+    """Index over the labelled examples: of term t, ``examples[starts[t]:starts[t + 1]]`` hold it, with these ``values``.
 
-    def __init__(self, terms: dict[bytes, int], weights: np.ndarray, ids: np.ndarray, toxic: np.ndarray, prior: float, postings: tuple[np.ndarray, np.ndarray, np.ndarray]) -> None:
+    Terms are numbered by frequency, the most frequent first; ``numbers`` has the number of each of the sorted ``hashes``.
+    """
+
+    def __init__(
+        self, hashes: np.ndarray, numbers: np.ndarray, weights: np.ndarray, ids: np.ndarray, toxic: np.ndarray, prior: float, postings: tuple[np.ndarray, np.ndarray, np.ndarray]
+    ) -> None:
         """``postings`` are the terms, examples and counts of all words in the examples, by term."""
-        self.terms, self.weights, self.ids, self.toxic, self.prior = terms, weights, ids, toxic, prior
+        self.hashes, self.numbers, self.weights, self.ids, self.toxic, self.prior = hashes, numbers, weights, ids, toxic, prior
         term, self.examples, counts = postings
         values = counts * weights[term]
         lengths = np.sqrt(np.bincount(self.examples, values * values, minlength=len(ids)))
         self.values = (values / lengths[self.examples]).astype(np.float32)
-        self.starts = np.r_[0, np.cumsum(np.bincount(term, minlength=len(terms)))]
+        self.starts = np.r_[0, np.cumsum(np.bincount(term, minlength=len(hashes)))]
 
     @cached_property
     def common(self) -> np.ndarray:
-        """The values of the first COMMON terms, a row for each."""
-        found = np.zeros((COMMON, len(self.ids)), dtype=np.float32)
-        for t in range(min(COMMON, len(self.terms))):
+        """The values of the first COMMON terms: for each block, a row a term and a column an example."""
+        found = np.zeros((COMMON, -(-len(self.ids) // BLOCK) * BLOCK), dtype=np.float32)
+        for t in range(min(COMMON, len(self.hashes))):
             here = slice(self.starts[t], self.starts[t + 1])
             found[t, self.examples[here]] = self.values[here]
-        return found
+        return np.ascontiguousarray(found.reshape(COMMON, -1, BLOCK).swapaxes(0, 1))
+
+    @cached_property
+    def block_max(self) -> np.ndarray:
+        """The largest value of each common term in each block."""
+        return np.ascontiguousarray(self.common.max(axis=2).T)
+
+    @cached_property
+    def words(self) -> Words:
+        return Words()
 
     def cosines(self, texts: list[str | None]) -> np.ndarray:
-        """Cosine of each text with each example."""
+        """Cosine of each text with each example, or 0 for examples in blocks that can't hold one of its nearest."""
         queries = np.zeros((len(texts), COMMON), dtype=np.float32)
         rare = []
         for row, text in enumerate(texts):
-            counts = Counter(known(words_of(text), self.terms))
-            if counts:
-                terms = np.fromiter(counts, dtype=np.int64, count=len(counts))
-                values = np.fromiter(counts.values(), dtype=float, count=len(counts)) * self.weights[terms]
+            words, counts = self.words.counts(text)
+            at = places(words, self.hashes)
+            if (at >= 0).any():
+                terms = self.numbers[at[at >= 0]]
+                values = counts[at >= 0] * self.weights[terms]
                 values /= np.sqrt(values @ values)
                 often = terms < COMMON
                 queries[row, terms[often]] = values[often]
                 rare.append((np.full(len(terms) - often.sum(), row), terms[~often], values[~often]))
-        found = queries @ self.common
+        found = np.zeros((len(texts), len(self.common) * BLOCK), dtype=np.float32)
         if rare:
             rows, terms, values = map(np.concatenate, zip(*rare, strict=True))
             sizes = self.starts[terms + 1] - self.starts[terms]
             at = np.arange(sizes.sum()) + np.repeat(self.starts[terms] - np.cumsum(sizes) + sizes, sizes)
-            np.add.at(found.reshape(-1), np.repeat(rows * len(self.ids), sizes) + self.examples[at], np.repeat(values.astype(np.float32), sizes) * self.values[at])
-        return found
+            cells = np.repeat(rows * found.shape[1], sizes) + self.examples[at]
+            np.add.at(found.reshape(-1), cells, np.repeat(values.astype(np.float32), sizes) * self.values[at])
+        blocks = found.reshape(len(texts), -1, BLOCK)
+        bounds = queries @ self.block_max + blocks.max(axis=2)
+        few = min(FIRST, bounds.shape[1])
+        first = np.zeros(bounds.shape, dtype=bool)
+        np.put_along_axis(first, np.argpartition(-bounds, few - 1, axis=1)[:, :few], True, axis=1)
+        # what the most promising blocks hold is the least that others have to reach
+        self._add_common(blocks, queries, first)
+        most = min(NEIGHBOURS, few * BLOCK)
+        best = np.where(first[:, :, None], blocks, 0).reshape(found.shape)
+        least = np.partition(best, -most, axis=1)[:, -most]
+        rest = ~first & (bounds >= least[:, None] - SLACK)
+        self._add_common(blocks, queries, rest)
+        blocks[~(first | rest)] = 0
+        return found[:, : len(self.ids)]
+
+    def _add_common(self, found: np.ndarray, queries: np.ndarray, wanted: np.ndarray) -> None:
+        """Adds the common terms' share to the ``wanted`` (text, block) cells of ``found``."""
+        for block in np.flatnonzero(wanted.any(axis=0)):
+            rows = np.flatnonzero(wanted[:, block])
+            found[rows, block] += queries[rows] @ self.common[block]
 
     def score(self, texts: list[str | None]) -> Iterator[tuple[float, list[int], list[float]]]:
         """Score, nearest examples and their cosines of each text; nearest first, ties to the smaller position."""
@@ -99,8 +163,7 @@ class Neighbours:
         most = min(NEIGHBOURS, len(self.ids))
         for start in range(0, len(texts), TOGETHER):
             found = self.cosines(texts[start : start + TOGETHER])
-            # sums differ in their last digits, which must not part ties
-            least = np.partition(found, -most, axis=1)[:, -most] - 1e-5
+            least = np.partition(found, -most, axis=1)[:, -most] - SLACK
             for cosines, floor in zip(found, least.tolist(), strict=True):
                 near = np.flatnonzero(cosines > max(floor, 0))
                 close = np.minimum(cosines[near].astype(float).round(5), 1)
@@ -136,23 +199,23 @@ def labelled_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    words = Words()
     for batch in batches:
-        found = [sorted(Counter(words_of(t)).items()) for t in batch["text"]]
-        words, counts = [b" ".join(w for w, _ in f) for f in found], [array("i", (n for _, n in f)).tobytes() for f in found]
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "words": words, "counts": counts})
+        found = [words.counts(text) for text in batch["text"]]
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "tie": batch["tie"], "words": [w for w, _ in found], "counts": [n for _, n in found]})
 
 
-def document_frequencies(docs: DataFrame, terms: dict[bytes, int]) -> np.ndarray:
-    """In how many documents each term occurs; behind them, the number of documents."""
+def document_frequencies(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
+    """In how many documents each of the sorted word hashes occurs; behind them, the number of documents."""
     shared = docs.sparkSession.sparkContext.broadcast(terms)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        terms = shared.value
-        found = np.zeros(len(terms) + 1, dtype=np.int64)
+        words, found = Words(), np.zeros(len(shared.value) + 1, dtype=np.int64)
         for batch in batches:
             found[-1] += len(batch)
             for text in batch["text"]:
-                found[known(set(words_of(text)), terms)] += 1
+                at = places(words.counts(text)[0], shared.value)
+                found[at[at >= 0]] += 1
         yield pd.DataFrame({"term": np.flatnonzero(found), "n": found[found > 0]})
 
     counts = docs.select("text").mapInPandas(count, "term int, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
@@ -161,31 +224,36 @@ def document_frequencies(docs: DataFrame, terms: dict[bytes, int]) -> np.ndarray
     return found
 
 
+def _bounded(examples: DataFrame) -> DataFrame:
+    """The first examples, by a hash of their ids, that have WORDS distinct words together."""
+    sizes = examples.select(F.xxhash64("doc_id").alias("place"), F.size("words").alias("n")).toArrow().sort_by("place")
+    fit = np.searchsorted(np.cumsum(sizes["n"].to_numpy()), WORDS, side="right")
+    return examples if fit == len(sizes) else examples.where(F.xxhash64("doc_id") < sizes["place"][int(fit)].as_py())
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> Neighbours:
     """The index over labelled rows of ``docs``, with document frequencies of all of them."""
-    rows = labelled_examples(docs, labels).mapInPandas(_counted, "doc_id bigint, toxic int, words binary, counts binary").toArrow()
-    rows = rows.sort_by([("doc_id", "ascending"), ("words", "ascending")])
+    examples = labelled_examples(docs, labels).withColumn("tie", F.xxhash64("text"))
+    examples = stored(examples.mapInPandas(_counted, "doc_id bigint, toxic int, tie bigint, words array<bigint>, counts array<int>"))
+    rows = _bounded(examples).withColumn("size", F.size("words")).toArrow()
+    rows = rows.sort_by([(c, "ascending") for c in ("size", "doc_id", "tie")]).combine_chunks()
     toxic, ids = rows["toxic"].to_numpy().astype(float), rows["doc_id"].to_numpy()
-    terms: dict[bytes, int] = {}
-    term, sizes = array("i"), []
-    for words in rows["words"]:
-        found = words.as_py().split()
-        sizes.append(len(found))
-        term.extend([terms.setdefault(w, len(terms)) for w in found])
-    counts = np.frombuffer(b"".join(c.as_py() for c in rows["counts"]), dtype=np.int32)
-    example = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
+    flat = lambda column: (pa.concat_arrays([c.flatten() for c in rows[column].chunks]) if len(rows) else pa.array([], pa.int64())).to_numpy()
+    sizes = np.array(rows["words"].combine_chunks().value_lengths() if len(rows) else [], dtype=np.int64)
+    hashes, term = np.unique(flat("words"), return_inverse=True)
     # the most frequent terms come first
-    term = np.frombuffer(term, dtype=np.int32)
-    place = np.empty(len(terms), dtype=np.int32)
-    place[np.argsort(-np.bincount(term, minlength=len(terms)), kind="stable")] = np.arange(len(terms))
-    terms, term = dict(zip(terms, place.tolist(), strict=True)), place[term]
+    numbers = np.empty(len(hashes), dtype=np.int32)
+    often = np.argsort(-np.bincount(term, minlength=len(hashes)), kind="stable")
+    numbers[often] = np.arange(len(hashes), dtype=np.int32)
+    term = numbers[term]
     order = np.argsort(term, kind="stable")
-    postings = term[order], example[order], counts[order]
-    frequencies = document_frequencies(docs, terms)
-    told = told_apart(np.bincount(term, minlength=len(terms)), np.bincount(term, toxic[example], minlength=len(terms)), len(ids), toxic.sum())
-    weights = (np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])) + 1) * (1 + told**1.5)
-    silent = toxic[np.array(sizes, dtype=int) == 0]
-    return Neighbours(terms, weights, ids, toxic, float((silent.sum() + toxic.sum() / max(len(ids), 1)) / (len(silent) + 1)), postings)
+    term, example, counts = term[order], np.repeat(np.arange(len(ids), dtype=np.int32), sizes)[order], flat("counts")[order]
+    frequencies = document_frequencies(docs, hashes)
+    told = told_apart(np.bincount(term, minlength=len(hashes)), np.bincount(term, toxic[example], minlength=len(hashes)), len(ids), toxic.sum())
+    weights = (np.log((1 + frequencies[-1]) / (1 + frequencies[:-1][often])) + 1) * (1 + told**1.5)
+    silent = toxic[sizes == 0]
+    prior = float((silent.sum() + toxic.sum() / max(len(ids), 1)) / (len(silent) + 1))
+    return Neighbours(hashes, numbers, weights, ids, toxic, prior, (term, example, counts))
 
 
 def score(docs: DataFrame, model: Neighbours, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
