@@ -160,7 +160,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, many: bool) -> D
 
 
 def _rarest(sets: DataFrame, percent: int) -> DataFrame:
-    """node, n, common and bucket: each set under those of its shingles that it must share one of with any similar set.
+    """node, n, common, buckets and bucket: each set under those of its shingles that it must share one of with any similar set.
 
     Shingles are put in one order for all sets, those in the fewest sets first.
     Similar sets then share one of the first ``100 - percent`` percent and one
@@ -172,7 +172,8 @@ def _rarest(sets: DataFrame, percent: int) -> DataFrame:
     shared = shared.groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("shared"))
     shared = shared.withColumn("common", F.size("shared"))
     places = F.expr(f"n - ({percent} * n + 99) div 100 + 1 - (n - common)").cast("int")
-    return shared.withColumn("places", places).where("places > 0").select("node", "n", "common", F.explode(F.slice("shared", F.lit(1), F.col("places"))["shingle"]).alias("bucket"))
+    found = shared.withColumn("places", places).where("places > 0").withColumn("buckets", F.slice("shared", F.lit(1), F.col("places"))["shingle"])
+    return found.select("node", "n", "common", "buckets", F.explode("buckets").alias("bucket"))
 
 
 def _may_link(percent: int):
@@ -186,7 +187,7 @@ def linked_sets(docs: DataFrame, classes: DataFrame, words: int, percent: int) -
     posted = classes.select("node", F.posexplode("bands").alias("band", "value")).select("node", F.xxhash64("band", "value").alias("bucket"))
     shared = stored(posted.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").drop("size"))
     sizes = classes.select("node", "n", F.col("n").alias("common"))
-    members = stored(likely_among(posted, shared, "bucket").join(shared, "bucket").join(sizes, "node").withColumn("turn", F.pmod("bucket", F.lit(4))).withColumn("root", F.col("node")))
+    members = stored(likely_among(posted, shared, "bucket").join(shared, "bucket").join(sizes, "node").withColumn("turn", F.pmod("bucket", F.lit(4))).withColumn("root", F.col("node")).withColumn("buckets", F.lit(None).cast("array<bigint>")))
     nodes = members.select("node").distinct()
     sets = stored(_sets(docs, nodes, words))
     links = members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
@@ -209,15 +210,17 @@ def linked_sets(docs: DataFrame, classes: DataFrame, words: int, percent: int) -
         last = turn == ROUNDS or left <= FEW * members.count() or (turn > 1 and left > before / 2)
         before = left
         if last:
-            others = here.where("root <> main").select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("n").alias("n_a"), F.col("common").alias("common_a"))
+            others = here.where("root <> main").select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("n").alias("n_a"), F.col("common").alias("common_a"), F.col("buckets").alias("buckets_a"))
         else:
             pick = F.min(F.struct(F.xxhash64("node", F.col("turn") + 4 * turn), "node", "root", "n", "common"))
             others = here.groupBy("bucket").agg(pick.alias("p")).select(
-                "bucket", F.col("p.node").alias("a"), F.col("p.root").alias("root_a"), F.col("p.n").alias("n_a"), F.col("p.common").alias("common_a")
+                "bucket", F.col("p.node").alias("a"), F.col("p.root").alias("root_a"), F.col("p.n").alias("n_a"), F.col("p.common").alias("common_a"), F.lit(None).cast("array<bigint>").alias("buckets_a")
             )
+        # a pair that meets in many buckets counts in the first of them
+        once = F.coalesce(F.col("bucket") == F.array_min(F.array_intersect("buckets", "buckets_a")), F.lit(True))
         pairs = (
             here.join(others, "bucket")
-            .where((F.col("root") != F.col("root_a")) & _may_link(percent))
+            .where((F.col("root") != F.col("root_a")) & _may_link(percent) & once)
             .select(F.greatest("a", "node").alias("a"), F.least("a", "node").alias("b"))
             .distinct()
         )
