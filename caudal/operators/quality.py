@@ -116,13 +116,23 @@ def _loss(earlier: str, later: str, prefix: str) -> list[Column]:
 
 
 def audit_flow(bronze: Bronze, ledger: DataFrame, fact: DataFrame, monthly: DataFrame) -> DataFrame:
-    """Row counts per bank and month through bronze, silver, fact and rollup.
+    """Row counts per bank and month through bronze, silver, fact and rollup."""
+    return audit_counted_flow(bronze_row_counts(bronze), ledger, fact, monthly)
+
+
+def bronze_row_counts(bronze: Bronze) -> DataFrame:
+    """Kept bronze rows per bank and month; undated rows have the month NULL."""
+    return kept_bronze(bronze).groupBy("bank_code", year_month(parse_date("fecha")).alias("year_month")).agg(_count().alias("bronze_rows"))
+
+
+def audit_counted_flow(bronze_counts: DataFrame, ledger: DataFrame, fact: DataFrame, monthly: DataFrame) -> DataFrame:
+    """:func:`audit_flow` where the bronze rows are counted already.
 
     Stages are stacked as tagged rows and counted in one aggregation, which
     acts as a full outer join of four per-month counts.
     """
     stages = (
-        kept_bronze(bronze).select("bank_code", year_month(parse_date("fecha")).alias("year_month"), F.lit("b").alias("s"), F.lit(1).cast("long").alias("n"))
+        bronze_counts.select("bank_code", "year_month", F.lit("b").alias("s"), F.col("bronze_rows").alias("n"))
         .unionByName(ledger.select("bank_code", year_month("transaction_date").alias("year_month"), F.lit("s").alias("s"), F.lit(1).cast("long").alias("n")))
         .unionByName(fact.select("bank_code", year_month("transaction_date").alias("year_month"), F.lit("f").alias("s"), F.lit(1).cast("long").alias("n")))
         .unionByName(monthly.select("bank_code", "year_month", F.lit("g").alias("s"), F.col("movements_count").cast("long").alias("n")))

@@ -70,6 +70,11 @@ def _imbalance_columns(per_month: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def imbalance_of_every_month(ledger: DataFrame, threshold: float = 10000) -> DataFrame:
+    """:func:`monthly_imbalance` for every bank and all its months."""
+    return _imbalance_columns(_imbalance_per_month(ledger), threshold)
+
+
 def monthly_imbalance_all_banks(ledger: DataFrame, months: int = 12, threshold: float = 10000) -> DataFrame:
     """:func:`monthly_imbalance` for every bank at once.
 

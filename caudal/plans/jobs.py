@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 from caudal.functions import parse_amount, parse_date
 from caudal.operators import balances, changes
 from caudal.operators import cycles as cy
-from caudal.operators import marts
+from caudal.operators import income_profiles, marts
 from caudal.operators import normalize as nz
 from caudal.operators import quality as qa
 from caudal.operators import reports as rp
-from caudal.operators import settlement
+from caudal.operators import revisions, settlement
 from caudal.operators import transfers as tr
+from caudal.operators.period_audit import post_period_audit as audit_periods
+from caudal.plans import full_load, withdrawals
 from caudal.plans import layers as ly
 from caudal.plans.ledger import Layers, layers_from_bronze, silver_ledger
 from caudal.sources import landing, sinks
@@ -298,6 +300,12 @@ def audit_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     return qa.audit_flow(Bronze.read(spark, source_dir), t.stg_movimientos, t.fact_transactions, t.agg_monthly_cashflow)
 
 
+def post_period_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The layer checks, imbalance and investment cycles of every bank and month, with a verdict."""
+    ledger = _ledger(spark, source_dir)
+    return audit_periods(ledger, audit_flow(spark, source_dir), reconcile_layers(spark, source_dir))
+
+
 def bronze_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return qa.bronze_totals(Bronze.read(spark, source_dir))
 
@@ -321,6 +329,18 @@ def ledger_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return changes.ledger_changes(old, _ledger(spark, source_dir))
 
 
+def cashflow_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's cash flow as it was after every load that changed it."""
+    return revisions.cashflow_revisions(nz.row_hashes(Bronze.read(spark, source_dir)))
+
+
+def withdraw_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take the loads of February 2024 out of all layers; returns the movements that this changed."""
+    start, end = (F.lit(dt.datetime(2024, month, 1, tzinfo=dt.timezone.utc)) for month in (2, 3))
+    load = (F.col("_sdc_batched_at") >= start) & (F.col("_sdc_batched_at") < end)
+    return withdrawals.withdraw_load(spark, Bronze.read(spark, source_dir), _ledger(spark, source_dir), load, TableStore.for_source(spark, source_dir))
+
+
 def surviving_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return changes.surviving_duplicates(_fact(spark, source_dir))
 
@@ -375,6 +395,19 @@ def approx_income_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.approx_income_summary(_fact(spark, source_dir))
 
 
+def approx_income_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Income profiles of all months, quarters, half-years and years, from profiles stored once per ledger build."""
+    built = _stored_layers(spark, source_dir)[0]
+    store = TableStore.for_source(spark, source_dir)
+    label = f"income_profiles-{built.root.rsplit('/', 1)[-1]}"
+    profiles = store.published(label)
+    if profiles is None:
+        profiles = store.new_build()
+        profiles.write(income_profiles.monthly_income_profiles(_fact(spark, source_dir)), "gold", "monthly_income_profiles")
+        store.publish(label, profiles)
+    return income_profiles.income_periods(profiles.read("gold", "monthly_income_profiles"))
+
+
 # ---------------------------------------------------------------- investment cycles
 
 def exact_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -471,6 +504,12 @@ def ingest_itau_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
         return _write_bronze(build, ITAU, wb.workbook_rows(read_table(spark, source_dir, "itau_cells")))
 
 
+def run_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All listed files and workbooks through every layer; returns the monthly cash flow with its checks."""
+    files, cells, banks = (read_table(spark, source_dir, t) for t in ("statement_files", "itau_cells", "bank_reference"))
+    return full_load.run_full_load(spark, files, cells, banks, TableStore.for_source(spark, source_dir)).select(*MONTHLY_COLUMNS, "status")
+
+
 def prove_workbook_balances(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each workbook's running balance follows from its amounts, and where it doesn't."""
     return balances.prove_balances(wb.workbook_lines(read_table(spark, source_dir, "itau_cells")))
