@@ -198,3 +198,14 @@ def test_main_text_keeps_short_sections():
     short = "<div><p>Short end.</p></div><blockquote>Quoted.</blockquote><pre>x = 1</pre><h4>Note</h4>"
     page = f"<body><div><div><p>{story}</p><p>{story}</p></div>{short}<div><a href=/>More</a> <a href=/b>pages</a></div></div></body>"
     assert main_text(page) == f"{story}{story}Short end. Quoted. x = 1 Note"
+
+
+def test_main_text_keeps_paragraphs_whose_names_only_sound_like_surroundings():
+    story = "It was a long, winding story, told slowly, with many commas, and it went on."
+    extra = "<div class='cookie-notice'>We use cookies.</div><div class='adSlot'>Buy, now.</div><div id='share_buttons'>Share</div>"
+    page = f"<body><div><p>{story}</p><p class='notice-period'>Leave early.</p>{extra}<p class='social-history'>He smoked.</p></div></body>"
+    assert main_text(page) == f"{story} Leave early. He smoked."
+
+
+def test_main_text_of_very_deep_pages():
+    assert main_text("<div>" * 50_000 + "one, two" + "<b>" * 50_000 + " three") == "one, two three"
