@@ -31,6 +31,10 @@ MIN_REVISIT = 100
 ARCHIVE_BYTES = 32 << 20
 #: Records with no more than this between them are read at once, up to a range of RANGE_BYTES.
 GAP_BYTES, RANGE_BYTES = 64 << 10, 8 << 20
+#: One task reads about this much of the archives.
+TASK_BYTES = 4 * RANGE_BYTES
+#: Says that a revisit record stands for a payload with the same digest.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: All records carry the time of one capture, so that the same pages give the same archives.
 CAPTURED = "2000-01-01T00:00:00Z"
 END = "\r\n\r\n"
@@ -55,6 +59,7 @@ def record_header() -> Column:
         _line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("payload_digest"))),
         _line("X-Payload-Length", F.col("payload_bytes")),
         _line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("refers_to").cast("string"), F.lit(">"))),
+        _line("WARC-Profile", F.when(revisit, F.lit(REVISIT_PROFILE))),
         _line("Content-Type", F.lit("text/html; charset=utf-8")),
         _line("Content-Length", F.when(revisit, F.lit(0)).otherwise(F.col("payload_bytes"))),
         F.lit("\r\n"),
@@ -167,10 +172,12 @@ def read_records(index: DataFrame, folder: str, payloads: bool = True) -> DataFr
                         frame = pd.DataFrame(cut, columns=[x.split()[0] for x in READ.split(", ")], dtype=object)
                         yield frame if payloads else frame.assign(payload=None)
 
+    # the index is small beside what it points to, so its own size says nothing about the tasks needed
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
     return (
         index.select("archive", "offset", "length")
         .join(F.broadcast(files), "archive")
-        .repartitionByRange("archive", "offset")
+        .repartitionByRange(tasks, "archive", "offset")
         .sortWithinPartitions("archive", "offset")
         .select("path", "offset", "length")
         .mapInPandas(read, READ)
