@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from caudal.functions import MONEY_SUM, year_month
 from caudal.operators.transfers import cents, movement_type, transfer_key_pairs
+from caudal.sources.checkpoints import stored
 
 MEASURES = ["income_month", "expense_month", "movements_count", "internal_transfer_count"]
 
@@ -47,7 +48,8 @@ def cashflow_revisions(rows: DataFrame) -> DataFrame:
     ``rows`` are the dated, hashed rows of all loads. A load that leaves a month's
     figures as they were gives it no revision; the last one is the present state.
     """
-    movements = rows.groupBy("row_hash", "bank_code", "transaction_date", "debit_amount", "credit_amount").agg(F.min("ingested_at").alias("known_from"))
+    identity = ("row_hash", "bank_code", "transaction_date", "debit_amount", "credit_amount")
+    movements = stored(rows.groupBy(*identity).agg(F.min("ingested_at").alias("known_from")).drop("row_hash"))
     labelled = _with_transfer_instant(movements).withColumns({"credit_matched": F.lit(False), "debit_matched": F.lit(False)})
     income = F.when(movement_type() == "income", F.col("credit_amount")).otherwise(0)
     expense = F.when(movement_type() == "expense", F.coalesce("debit_amount", F.lit(0))).otherwise(0)
