@@ -145,9 +145,9 @@ def _repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """id, tie, start and end of the bytes in each segment that repeat earlier ones."""
     names = ["id", "tie", "start", "end"]
     for shard in _shards(batches):
-        known = shard["data"].isna()
-        spans = [shard[known].assign(start=shard["first"], end=shard["last"] + LENGTH)[names]]
-        rows = shard[~known].sort_values(["id", "tie", "first"])
+        known = shard[shard["data"].isna()]
+        spans = [known.assign(start=known["first"], end=known["last"] + LENGTH)[names]]
+        rows = shard[shard["data"].notna()].sort_values(["id", "tie", "first"])
         again = rows.duplicated(["anchor", "data"])
         # fully equal rows of the input bring the same segment twice
         repeats = rows[again & ~rows.duplicated(["id", "tie", "first"], keep="first")]

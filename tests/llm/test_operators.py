@@ -8,6 +8,7 @@ import random
 import uuid
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +58,14 @@ def test_repeated_passages_equal_brute_force(docs):
     assert repeats.without_repeats(docs.limit(0)).count() == 0
 
 
+def test_segments_without_known_repeats_keep_whole_ids():
+    """An id and a tie beyond 2**53 come back unchanged, and only repeats come back."""
+    text = bytes(range(100))
+    segments = pd.DataFrame({"anchor": 1, "id": [2**60 + 1, 2**60 + 3], "tie": [2**62 + 1, 2**62 + 5], "first": 7, "last": 7, "data": [text, text]})
+    (spans,) = repeats._repeated(iter([segments]))
+    assert spans.values.tolist() == [[2**60 + 3, 2**62 + 5, 7, 107]]
+
+
 def test_suffix_array_is_sorted():
     pick = np.random.default_rng(3)
     for size, letters in ((200, 2), (900, 5), (60, 1)):
