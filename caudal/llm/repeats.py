@@ -212,7 +212,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """The bytes that stay of each row's text (``kept``), n_bytes, n_spans, and the row itself as struct ``row``.
 
     In ``row``, texts other than null are left empty. Both joins with the texts
-    read the same columns, so that Spark shuffles the texts once for the two.
+    read the same columns, so that Spark shuffles the texts once for the two. The
+    texts are cut after the last join: behind a Python function Spark would shuffle
+    them again.
     """
 
     @F.pandas_udf("kept binary, n_spans bigint")
@@ -220,10 +222,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         return pd.DataFrame([(d, 0) if s is None else _cut(d, s) for d, s in zip(data, spans, strict=True)], columns=["kept", "n_spans"])
 
     texts = keyed(docs, F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("data"))
-    rest = texts.join(repeated_spans(texts), ["id", "tie"], "left").dropDuplicates(["id", "tie"])
-    rest = rest.select("id", "tie", F.octet_length("data").cast("long").alias("n_bytes"), cut("data", "spans").alias("cut"))
+    found = texts.join(repeated_spans(texts), ["id", "tie"], "left").dropDuplicates(["id", "tie"])
     light = F.struct(*(F.when(docs[c].isNotNull(), "").alias(c) if c == "text" else docs[c] for c in docs.columns))
-    return keyed(docs, light.alias("row")).join(rest, ["id", "tie"]).select("row", "n_bytes", "cut.*")
+    rows = keyed(docs, light.alias("row")).join(found, ["id", "tie"])
+    return rows.select("row", F.octet_length("data").cast("long").alias("n_bytes"), cut("data", "spans").alias("cut")).select("row", "n_bytes", "cut.*")
 
 
 @F.pandas_udf(StringType())
