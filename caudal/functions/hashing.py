@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,3 +30,13 @@ def movement_hash(
         F.col(credit).cast("string"),
     ]
     return F.md5(F.concat_ws("|", *[F.coalesce(f, F.lit("")) for f in fields]))
+
+
+def packed_hash(df: DataFrame) -> DataFrame:
+    """``df`` with ``row_hash`` as 16 bytes instead of 32 digits, for shuffles."""
+    return df.withColumn("row_hash", F.unhex("row_hash"))
+
+
+def unpacked_hash(df: DataFrame) -> DataFrame:
+    """Undoes :func:`packed_hash`."""
+    return df.withColumn("row_hash", F.lower(F.hex("row_hash")))

@@ -5,21 +5,21 @@ A credit is a transfer when another bank shows a debit of the same amount
 a debit is a transfer when such a credit follows it.
 
 The match only depends on (bank, date, rounded amount), so it is computed on
-the distinct keys of each side rather than on rows. Per amount and 8-day bin
-there are then at most 3 banks x 8 days keys per side, which bounds the band
-join however hot a round amount is. Rows pick their flags up with two
-many-to-one joins on the matched keys (broadcast by adaptive execution when
-the matched key sets turn out small).
+the distinct keys of each side rather than on rows. An amount has at most one
+key per bank, day and side, however hot it is: labels look at the keys of the
+days around each, and pairs come from a band join on 8-day bins. Full rows don't
+move for that: they pick their flags up by the hashes of matched movements.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 TRANSFER_WINDOW_DAYS = 7
 CENTS = DecimalType(18, 2)
+KEY_COLUMNS = ["bank_code", "transaction_date", "is_credit", "amount"]
 
 
 def _amount_or_zero(c: str) -> Column:
@@ -101,12 +101,35 @@ def transfer_key_pairs(
     )
 
 
-def _matched_credit_keys(pairs: DataFrame) -> DataFrame:
-    return pairs.select("credit_bank", "credit_date", "amount").distinct().withColumn("credit_matched", F.lit(True))
+def _sides(rows: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of each row with its credit and its debit, rounded, as rows of their own (``is_credit``, ``amount``)."""
+    def side(name: str) -> Column:
+        entry = F.struct(F.lit(name == "credit_amount").alias("is_credit"), cents(name).alias("amount"))
+        return F.when(_amount_or_zero(name) > 0, entry)
 
+    return rows.select(*columns, F.inline(F.array_compact(F.array(side("credit_amount"), side("debit_amount")))))
 
-def _matched_debit_keys(pairs: DataFrame) -> DataFrame:
-    return pairs.select("debit_bank", "debit_date", "amount").distinct().withColumn("debit_matched", F.lit(True))
+
+def matched_keys(rows: DataFrame, window_days: int = TRANSFER_WINDOW_DAYS, amounts: DataFrame | None = None) -> DataFrame:
+    """Distinct (bank, date, side, rounded amount) of ``rows`` that have a counterpart at another bank.
+
+    The keys of one amount are few, a side and bank per day at most, so each
+    looks at those of the days around it. ``amounts`` restricts the keys to those amounts.
+    """
+    keys = _sides(rows.filter(F.col("transaction_date").isNotNull()), *KEY_COLUMNS[:2]).distinct()
+    if amounts is not None:
+        keys = keys.join(amounts, "amount", "left_semi")
+    by_day = Window.partitionBy("amount").orderBy(F.unix_date("transaction_date"))
+    debits = F.collect_set(F.when(~F.col("is_credit"), F.col("bank_code"))).over(by_day.rangeBetween(-window_days, 0))
+    credits = F.collect_set(F.when(F.col("is_credit"), F.col("bank_code"))).over(by_day.rangeBetween(0, window_days))
+    banks = keys.withColumn("_debits", debits).withColumn("_credits", credits)
+    others = F.array_remove(F.when(F.col("is_credit"), F.col("_debits")).otherwise(F.col("_credits")), F.col("bank_code"))
+    return banks.filter(F.size(others) > 0).select(*KEY_COLUMNS)
+
+
+def matched_sides(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Hash, bank, date, side and amount of the credits and debits of ``rows`` that are among ``keys``."""
+    return _sides(rows, "row_hash", *KEY_COLUMNS[:2]).join(keys, KEY_COLUMNS, "left_semi")
 
 
 def attach_transfer_flags(
@@ -114,58 +137,41 @@ def attach_transfer_flags(
     window_days: int = TRANSFER_WINDOW_DAYS,
     key_source: DataFrame | None = None,
     amounts: DataFrame | None = None,
+    loaded: DataFrame | None = None,
 ) -> DataFrame:
     """``ledger`` plus boolean ``credit_matched`` and ``debit_matched``.
 
     Matches are looked up among the keys of ``key_source`` (by default the
-    ledger itself), optionally restricted to ``amounts``. Each row keeps its
-    identity: the joins are many-to-one on distinct keys, so no row is
-    multiplied.
+    ledger itself), optionally restricted to ``amounts``. Only the hashes of
+    matched movements are joined to the ledger, once each, so no row is
+    multiplied. ``loaded`` are the rows the ledger was de-duplicated from; with
+    them, finding the matches needn't repeat the de-duplication.
     """
-    pairs = transfer_key_pairs(ledger if key_source is None else key_source, window_days, amounts)
-    mc = _matched_credit_keys(pairs)
-    md = _matched_debit_keys(pairs)
-    out = (
-        ledger.withColumn("_c2", F.when(_amount_or_zero("credit_amount") > 0, cents("credit_amount")))
-        .withColumn("_d2", F.when(_amount_or_zero("debit_amount") > 0, cents("debit_amount")))
-        .join(
-            mc,
-            (F.col("bank_code") == F.col("credit_bank"))
-            & (F.col("transaction_date") == F.col("credit_date"))
-            & (F.col("_c2") == mc["amount"]),
-            "left",
-        )
-        .drop("credit_bank", "credit_date", "amount")
-        .join(
-            md,
-            (F.col("bank_code") == F.col("debit_bank"))
-            & (F.col("transaction_date") == F.col("debit_date"))
-            & (F.col("_d2") == md["amount"]),
-            "left",
-        )
-        .drop("debit_bank", "debit_date", "amount", "_c2", "_d2")
+    rows = ledger if loaded is None else loaded
+    keys = matched_keys(rows if key_source is None else key_source, window_days, amounts)
+    matched = matched_sides(rows, keys).groupBy("row_hash").agg(
+        F.max("is_credit").alias("credit_matched"), F.max(~F.col("is_credit")).alias("debit_matched")
     )
-    return out.withColumn("credit_matched", F.coalesce("credit_matched", F.lit(False))).withColumn(
-        "debit_matched", F.coalesce("debit_matched", F.lit(False))
+    flags = ("credit_matched", "debit_matched")
+    return ledger.join(matched, "row_hash", "left").select(
+        *(ledger[c] for c in ledger.columns), *(F.coalesce(c, F.lit(False)).alias(c) for c in flags)
     )
 
 
-def movement_type() -> Column:
-    """Label of a row carrying ``credit_matched`` and ``debit_matched``.
+def income_or_expense() -> Column:
+    """Label of a row that is no transfer: income when there is a credit and no
+    debit; anything else (no amount at all, or both amounts) is an expense."""
+    income = (_amount_or_zero("credit_amount") > 0) & (_amount_or_zero("debit_amount") == 0)
+    return F.when(income, F.lit("income")).otherwise(F.lit("expense"))
 
-    Transfers first; then income when there is a credit and no debit; anything
-    else (no amount at all, or both amounts) is an expense.
-    """
-    credit = _amount_or_zero("credit_amount")
-    debit = _amount_or_zero("debit_amount")
-    return (
-        F.when(
-            ((credit > 0) & F.col("credit_matched")) | ((debit > 0) & F.col("debit_matched")),
-            F.lit("internal_transfer"),
-        )
-        .when((credit > 0) & (debit == 0), F.lit("income"))
-        .otherwise(F.lit("expense"))
-    )
+
+def movement_type() -> Column:
+    """Label of a row carrying ``credit_matched`` and ``debit_matched``, transfers first."""
+    return F.when(
+        ((_amount_or_zero("credit_amount") > 0) & F.col("credit_matched"))
+        | ((_amount_or_zero("debit_amount") > 0) & F.col("debit_matched")),
+        F.lit("internal_transfer"),
+    ).otherwise(income_or_expense())
 
 
 def classify_movements(
@@ -173,27 +179,29 @@ def classify_movements(
     window_days: int = TRANSFER_WINDOW_DAYS,
     key_source: DataFrame | None = None,
     amounts: DataFrame | None = None,
+    loaded: DataFrame | None = None,
 ) -> DataFrame:
-    """``ledger`` plus ``movement_type`` (income, expense, internal_transfer)."""
-    flagged = attach_transfer_flags(ledger, window_days, key_source, amounts)
+    """``ledger`` plus ``movement_type`` (income, expense, internal_transfer).
+
+    The other arguments are those of :func:`attach_transfer_flags`.
+    """
+    flagged = attach_transfer_flags(ledger, window_days, key_source, amounts, loaded)
     return flagged.withColumn("movement_type", movement_type()).drop("credit_matched", "debit_matched")
 
 
-def flag_transfers(ledger: DataFrame, window_days: int = TRANSFER_WINDOW_DAYS) -> DataFrame:
+def flag_transfers(ledger: DataFrame, window_days: int = TRANSFER_WINDOW_DAYS, loaded: DataFrame | None = None) -> DataFrame:
     """row_hash with both match flags, one row per ledger row."""
-    return attach_transfer_flags(ledger.select(
-        "row_hash", "bank_code", "transaction_date", "debit_amount", "credit_amount"
-    ), window_days).select("row_hash", "credit_matched", "debit_matched")
+    return attach_transfer_flags(ledger, window_days, loaded=loaded).select("row_hash", "credit_matched", "debit_matched")
 
 
-def match_transfer_credits(ledger: DataFrame, window_days: int = TRANSFER_WINDOW_DAYS) -> DataFrame:
+def match_transfer_credits(ledger: DataFrame, window_days: int = TRANSFER_WINDOW_DAYS, loaded: DataFrame | None = None) -> DataFrame:
     """Distinct row_hash of credits mirrored by an earlier debit elsewhere."""
-    return flag_transfers(ledger, window_days).filter("credit_matched").select("row_hash").distinct()
+    return flag_transfers(ledger, window_days, loaded).filter("credit_matched").select("row_hash").distinct()
 
 
-def match_transfer_debits(ledger: DataFrame, window_days: int = TRANSFER_WINDOW_DAYS) -> DataFrame:
+def match_transfer_debits(ledger: DataFrame, window_days: int = TRANSFER_WINDOW_DAYS, loaded: DataFrame | None = None) -> DataFrame:
     """Distinct row_hash of debits mirrored by a later credit elsewhere."""
-    return flag_transfers(ledger, window_days).filter("debit_matched").select("row_hash").distinct()
+    return flag_transfers(ledger, window_days, loaded).filter("debit_matched").select("row_hash").distinct()
 
 
 def transfer_pairs(ledger: DataFrame, window_days: int = TRANSFER_WINDOW_DAYS, credits_of: DataFrame | None = None) -> DataFrame:
@@ -235,16 +243,4 @@ def transfer_pairs(ledger: DataFrame, window_days: int = TRANSFER_WINDOW_DAYS, c
 
 def movement_amounts(rows: DataFrame) -> DataFrame:
     """Distinct rounded amounts (column ``amount``) of the credits and debits of ``rows``."""
-    return (
-        rows.select(
-            F.explode(
-                F.array_compact(
-                    F.array(
-                        F.when(_amount_or_zero("credit_amount") > 0, cents("credit_amount")),
-                        F.when(_amount_or_zero("debit_amount") > 0, cents("debit_amount")),
-                    )
-                )
-            ).alias("amount")
-        )
-        .distinct()
-    )
+    return _sides(rows).select("amount").distinct()

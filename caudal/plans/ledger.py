@@ -6,27 +6,27 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caudal.functions.hashing import packed_hash, unpacked_hash
 from caudal.operators import marts
 from caudal.operators.normalize import SILVER_COLUMNS, dedup_latest, row_hashes
 from caudal.operators.transfers import classify_movements
 from caudal.sources.bronze import Bronze
 
 
-def silver_ledger(bronze: Bronze, decimal_comma: tuple[str, ...] = ()) -> DataFrame:
-    """De-duplicated, classified movements of all banks.
-
-    Transfer matches depend only on bank, date and amounts, which rows sharing
-    a hash share. So the labels are computed on a narrow table of one
-    (hash, bank, date, amounts) row per hash, reduced map-side from the dated
-    rows, and joined back on the hash. The de-duplication window already
-    partitions the full rows by hash, so the wide rows are shuffled once;
-    only narrow key columns travel through the transfer joins.
+def ledger_of(loaded: DataFrame) -> DataFrame:
+    """De-duplicated, classified movements of hashed rows.
+
+    Full rows are shuffled once, by the de-duplication. Transfer matches depend
+    only on bank, date and amounts, which rows sharing a hash share, so they are
+    found among the narrow columns of all loaded rows.
     """
-    hashed = row_hashes(bronze, decimal_comma)
-    dedup = dedup_latest(hashed)
-    per_hash = hashed.select("row_hash", "bank_code", "transaction_date", "debit_amount", "credit_amount").distinct()
-    labels = classify_movements(per_hash).select("row_hash", "movement_type")
-    return dedup.join(labels, "row_hash", "inner").select(*SILVER_COLUMNS)
+    loaded = packed_hash(loaded)
+    return unpacked_hash(classify_movements(dedup_latest(loaded), loaded=loaded)).select(*SILVER_COLUMNS)
+
+
+def silver_ledger(bronze: Bronze, decimal_comma: tuple[str, ...] = ()) -> DataFrame:
+    """De-duplicated, classified movements of all banks."""
+    return ledger_of(row_hashes(bronze, decimal_comma))
 
 
 @dataclass

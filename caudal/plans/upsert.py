@@ -27,7 +27,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from caudal.functions import year_text
 from caudal.operators.normalize import HASHED_COLUMNS, SILVER_COLUMNS, dedup_latest
 from caudal.operators.transfers import TRANSFER_WINDOW_DAYS, cents, classify_movements, movement_amounts
-from caudal.sources.store import TableStore
+from caudal.sources.store import COMPRESSION, TableStore
 
 PARTITION_COLUMNS = ["bank_code", "txn_year"]
 
@@ -81,9 +81,13 @@ class LedgerTable:
         return self._stored().select(*SILVER_COLUMNS)
 
     def replace(self, ledger: DataFrame) -> None:
-        """Replace the whole ledger (a full rebuild)."""
-        _clustered(_with_partition(ledger.select(*SILVER_COLUMNS))).write.mode("overwrite").partitionBy(
-            *PARTITION_COLUMNS
+        """Replace the whole ledger (a full rebuild).
+
+        Each task writes one file per bank and year it holds rows of; a shuffle
+        for fewer files would move every full row again.
+        """
+        _with_partition(ledger.select(*SILVER_COLUMNS)).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).option(
+            "compression", COMPRESSION
         ).parquet(self.path)
 
     def _write_partitions(self, rows: DataFrame) -> None:

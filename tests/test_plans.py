@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from caudal.operators import cycles, quality
 from caudal.operators.normalize import dedup_latest, row_hashes
+from caudal.operators.transfers import classify_movements
 from caudal.plans.ledger import silver_ledger
 from caudal.plans.upsert import LedgerTable
 from caudal.sources.bronze import Bronze
@@ -24,6 +25,13 @@ def test_dedup_limits_each_hash_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_labelling_transfers_moves_full_rows_once(spark, sf001):
+    labelled = classify_movements(dedup_latest(row_hashes(Bronze.read(spark, sf001))))
+    plan = spark._jvm.PythonSQLUtils.explainString(labelled._jdf.queryExecution(), "formatted")
+    shuffles = [node for node in plan.split("\n\n") if ") Exchange" in node.split("\n")[0] or "Exchange\nInput" in node]
+    assert shuffles and sum("description#" in node for node in shuffles) == 1
+
+
 def test_cycle_joins_are_equi_joins(spark, sf001):
     silver = silver_ledger(Bronze.read(spark, sf001))
     for df in (cycles.fee_cycles(silver), cycles.term_cycles(silver), cycles.exact_cycles_all(silver)):
