@@ -8,10 +8,9 @@ ledger. The merge is exact: the result equals a full rebuild over all loads.
 * De-duplication only concerns hashes the new load brings. A hash fixes bank
   and date, so its stored rows sit in the partitions of the new rows.
 * Transfer labels depend only on keys of the same rounded amount within 7
-  days, and a load only adds keys. Only rows sharing an amount with the load
-  and dated within 7 days of its date range can change label; they are
-  relabelled against every row within 14 days, which holds all their
-  possible partners. Every other row keeps its stored label.
+  days, and a load only adds keys. So a stored row can only become a transfer,
+  through a key of the load. Such rows are found among narrow columns; full rows
+  are shuffled once, when stored and new ones are de-duplicated together.
 """
 
 from __future__ import annotations
@@ -25,8 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from caudal.functions import year_text
+from caudal.functions.hashing import packed_hash, unpacked_hash
 from caudal.operators.normalize import HASHED_COLUMNS, SILVER_COLUMNS, dedup_latest
-from caudal.operators.transfers import TRANSFER_WINDOW_DAYS, cents, classify_movements, movement_amounts
+from caudal.operators.transfers import TRANSFER_WINDOW_DAYS, cents, income_or_expense, matched_keys, matched_sides, movement_amounts
+from caudal.plans.ledger import ledger_of
 from caudal.sources.store import COMPRESSION, TableStore
 
 PARTITION_COLUMNS = ["bank_code", "txn_year"]
@@ -49,17 +50,6 @@ def _with_partition(df: DataFrame) -> DataFrame:
     return df.withColumn("txn_year", year_text("transaction_date"))
 
 
-def _clustered(df: DataFrame) -> DataFrame:
-    """Range-partition rows by (bank, year, hash) before a partitioned write.
-
-    Each task then covers a contiguous run of partitions, so a write makes
-    about one file per task and partition it touches instead of one per task
-    for every partition; the hash as last key lets a hot (bank, year) spread
-    over several tasks.
-    """
-    return df.repartitionByRange(F.col("bank_code"), F.col("txn_year"), F.col("row_hash"))
-
-
 class LedgerTable:
     """The silver ledger stored under ``store`` as ``layer/name``."""
 
@@ -91,8 +81,8 @@ class LedgerTable:
         ).parquet(self.path)
 
     def _write_partitions(self, rows: DataFrame) -> None:
-        _clustered(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            *PARTITION_COLUMNS
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS).option(
+            "compression", COMPRESSION
         ).parquet(self.path)
 
     def upsert(self, new_rows: DataFrame) -> DataFrame:
@@ -105,53 +95,36 @@ class LedgerTable:
         self._finish_merges()
         if not self.exists():
             # Nothing stored yet: the merge is a build over the batch alone.
-            first = classify_movements(dedup_latest(new_rows)).select(*SILVER_COLUMNS)
-            self.replace(first)
+            self.replace(ledger_of(new_rows))
             touched = self.read().select("bank_code", year_text("transaction_date").alias("txn_year")).distinct().collect()
             return self.spark.createDataFrame(touched, "bank_code string, txn_year string")
         bounds = new_rows.agg(F.min("transaction_date").alias("lo"), F.max("transaction_date").alias("hi")).first()
         if bounds["lo"] is None:
             return self.spark.createDataFrame([], "bank_code string, txn_year string")
-        lo, hi = bounds["lo"], bounds["hi"]
-        reach = 2 * TRANSFER_WINDOW_DAYS
-        scope_lo, scope_hi = lo - dt.timedelta(days=reach), hi + dt.timedelta(days=reach)
-        near_lo, near_hi = lo - dt.timedelta(days=TRANSFER_WINDOW_DAYS), hi + dt.timedelta(days=TRANSFER_WINDOW_DAYS)
+        reach = dt.timedelta(days=2 * TRANSFER_WINDOW_DAYS)
+        lo, hi = bounds["lo"] - reach, bounds["hi"] + reach
 
         stored = self._stored()
         scope = stored.filter(
-            F.col("txn_year").between(scope_lo.strftime("%Y"), scope_hi.strftime("%Y"))
-            & F.col("transaction_date").between(F.lit(scope_lo), F.lit(scope_hi))
-        ).select(*SILVER_COLUMNS)
-
-        batch_hashes = new_rows.select("row_hash").distinct()
-        competing = scope.join(batch_hashes, "row_hash", "left_semi").select(*HASHED_COLUMNS)
-        kept = scope.join(batch_hashes, "row_hash", "left_anti")
-        winners = dedup_latest(competing.unionByName(new_rows))
-
-        batch_amounts = movement_amounts(new_rows)
-        near = kept.filter(F.col("transaction_date").between(F.lit(near_lo), F.lit(near_hi)))
-        affected = rows_with_amounts(near, batch_amounts)
-
-        to_label = winners.unionByName(affected.select(*HASHED_COLUMNS))
-        key_source = winners.unionByName(kept.select(*HASHED_COLUMNS))
-        relabelled = classify_movements(
-            to_label, key_source=key_source, amounts=movement_amounts(to_label)
-        ).select(*SILVER_COLUMNS)
-        relabelled = _with_partition(relabelled).persist()
+            F.col("txn_year").between(lo.strftime("%Y"), hi.strftime("%Y")) & F.col("transaction_date").between(F.lit(lo), F.lit(hi))
+        )
+        narrow = ["row_hash", "bank_code", "transaction_date", "debit_amount", "credit_amount"]
+        keys = matched_keys(scope.select(*narrow).unionByName(new_rows.select(*narrow)), amounts=movement_amounts(new_rows))
+        unmatched = scope.filter("movement_type <> 'internal_transfer'").select(*narrow).unionByName(new_rows.select(*narrow))
+        transfers = packed_hash(_with_partition(matched_sides(unmatched, keys)).select("row_hash", *PARTITION_COLUMNS)).distinct().persist()
         try:
             # One row per (bank, year) touched: bounded by banks x years of
             # the load's date range, so it is collected and broadcast.
-            touched = relabelled.select(*PARTITION_COLUMNS).distinct().collect()
+            touched = _with_partition(new_rows).select(*PARTITION_COLUMNS).union(transfers.select(*PARTITION_COLUMNS)).distinct().collect()
             parts = self.spark.createDataFrame(touched, "bank_code string, txn_year string")
-            if not touched:
-                return parts
-            untouched = stored.join(F.broadcast(parts), PARTITION_COLUMNS, "left_semi").join(
-                relabelled.select("row_hash"), "row_hash", "left_anti"
+            held = stored.join(F.broadcast(parts), PARTITION_COLUMNS, "left_semi").select(*SILVER_COLUMNS)
+            latest = dedup_latest(packed_hash(held.unionByName(new_rows, allowMissingColumns=True)))
+            labelled = latest.join(transfers.select("row_hash", F.lit("internal_transfer").alias("_transfer")), "row_hash", "left").withColumn(
+                "movement_type", F.coalesce("_transfer", "movement_type", income_or_expense())
             )
-            rewritten = untouched.select(*SILVER_COLUMNS, "txn_year").unionByName(relabelled)
-            self._replace_partitions(rewritten)
+            self._replace_partitions(_with_partition(unpacked_hash(labelled).select(*SILVER_COLUMNS)))
         finally:
-            relabelled.unpersist()
+            transfers.unpersist()
         return parts
 
     def _replace_partitions(self, rows: DataFrame) -> None:
@@ -161,7 +134,7 @@ class LedgerTable:
         rows; after a failure the next merge finishes the overwrite first."""
         name = f"{self.name}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         staging = self.store.path(f"_staging/{self.layer}", name)
-        rows.write.parquet(staging)
+        rows.write.partitionBy(*PARTITION_COLUMNS).option("compression", COMPRESSION).parquet(staging)
         self._apply(staging)
         self.store.remove_own(staging)
 
