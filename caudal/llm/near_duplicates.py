@@ -31,7 +31,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.llm.common import likely_among, read_table, stored
+from caudal.functions.membership import likely_among
+from caudal.llm.common import read_table, stored
 from caudal.llm.graph import components
 
 #: A pair at a similarity of 0.8 shares none of the bands about once in 80,000 times.

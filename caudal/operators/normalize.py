@@ -12,7 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caudal.functions import MONEY, movement_hash, parse_amount, parse_date, parse_plain_number
+from caudal.functions.hashing import packed_hash
+from caudal.functions.membership import likely_among
 from caudal.sources.bronze import Bronze
+from caudal.sources.checkpoints import stored
 
 # Endings that mark the opening and closing balance lines of itau statements.
 BALANCE_LINE_SUFFIXES = ("SALDO ANTERIOR", "SALDO FINAL")
@@ -192,16 +195,20 @@ def quarantine_rows(bronze: Bronze) -> DataFrame:
 
     balance = raw(bronze.itau.filter(is_balance_line("concepto")), "itau", "concepto", "balance_row")
     blank = raw(bronze.bbva.filter(F.col("fecha").isNull()), "bbva", "concepto", "blank_row")
-    carry = {"_raw_file": "_sdc_filename", "_raw_loaded": "_sdc_batched_at", "_raw_fecha": "fecha"}
+    carry = {"_raw_fecha": "fecha"}
     kept = unify_banks([
         standardize_itau(bronze.itau, carry),
         standardize_scotia(bronze.scotia, carry),
         standardize_bbva(bronze.bbva, carry),
     ])
     undated = kept.filter(F.col("transaction_date").isNull()).select(
-        "bank_code", F.lit("bad_date").alias("reason"), F.col("_raw_file").alias("_sdc_filename"),
-        F.col("_raw_loaded").alias("_sdc_batched_at"), F.col("_raw_fecha").alias("fecha"), "description",
+        "bank_code", F.lit("bad_date").alias("reason"), F.col("source_file").alias("_sdc_filename"),
+        F.col("ingested_at").alias("_sdc_batched_at"), F.col("_raw_fecha").alias("fecha"), "description",
     )
+    # Only movements that occur more than once can have superseded rows. They
+    # are found by their hashes, so that the other rows need not move at all.
+    hashed = packed_hash(with_row_hash(drop_undated(kept)))
+    repeated = stored(hashed.groupBy("row_hash").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("row_hash"))
     # Copies of a movement are first counted per distinct (hash, ordering
     # keys, raw text) group, which collapses identical lines map-side; the
     # winning group per hash is found with the partial-limited window, and
@@ -212,8 +219,8 @@ def quarantine_rows(bronze: Bronze) -> DataFrame:
     # physical row counts as kept.
     keys = ["row_hash", "ingested_at", "source_file", "account_id_raw", "value_date", "balance_amount", "_raw_fecha", "description"]
     groups = (
-        with_row_hash(drop_undated(kept))
-        .groupBy(*keys, "bank_code", "_raw_file", "_raw_loaded")
+        likely_among(hashed, repeated, "row_hash")
+        .groupBy(*keys, "bank_code")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     w = Window.partitionBy("row_hash").orderBy(*latest_first(), F.col("_raw_fecha").asc_nulls_first(), F.col("description").asc_nulls_first())
@@ -232,8 +239,8 @@ def quarantine_rows(bronze: Bronze) -> DataFrame:
         .filter(F.col("_k") > 0)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_k"))))
         .select(
-            "bank_code", F.lit("superseded").alias("reason"), F.col("_raw_file").alias("_sdc_filename"),
-            F.col("_raw_loaded").alias("_sdc_batched_at"), F.col("_raw_fecha").alias("fecha"), "description",
+            "bank_code", F.lit("superseded").alias("reason"), F.col("source_file").alias("_sdc_filename"),
+            F.col("ingested_at").alias("_sdc_batched_at"), F.col("_raw_fecha").alias("fecha"), "description",
         )
     )
     return balance.unionByName(blank).unionByName(undated).unionByName(superseded)

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from caudal.operators import cycles, quality
-from caudal.operators.normalize import dedup_latest, row_hashes
+from caudal.operators.normalize import dedup_latest, quarantine_rows, row_hashes
 from caudal.operators.transfers import classify_movements
 from caudal.plans.ledger import silver_ledger
 from caudal.plans.upsert import LedgerTable
@@ -49,3 +49,11 @@ def test_stored_ledger_prunes_bank_partitions(spark, sf001, scratch):
     table.replace(silver_ledger(Bronze.read(spark, sf001)))
     plan = _plan(table.read().filter(F.col("bank_code") == "itau"))
     assert "PartitionFilters: [isnotnull(bank_code" in plan and "itau" in plan
+
+
+def test_quarantine_moves_only_movements_that_may_repeat(spark, sf001):
+    """Rows are tested against the repeated hashes before the first shuffle that holds their texts."""
+    plan = _plan(quarantine_rows(Bronze.read(spark, sf001)))
+    lines = plan.split("\n")
+    moving = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line and "description" in line]
+    assert moving and all(any("BroadcastHashJoin [part" in line for line in lines[i:]) for i in moving)
