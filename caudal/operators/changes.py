@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caudal.functions import MONEY_SUM
+from caudal.functions.hashing import packed_hash, unpacked_hash
 from caudal.operators.normalize import SILVER_COLUMNS
 
 
@@ -14,14 +15,14 @@ def ledger_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
     Adding or replacing them by ``row_hash`` turns ``old`` into ``new``.
     """
-    before = old.select(F.col("row_hash").alias("old_hash"), F.struct(*SILVER_COLUMNS).alias("old"))
-    both = new.join(before, F.col("row_hash") == F.col("old_hash"), "left")
+    values = F.struct(*(c for c in SILVER_COLUMNS if c != "row_hash"))
+    both = packed_hash(new).join(packed_hash(old.select("row_hash", values.alias("old"))), "row_hash", "left")
     change = (
-        F.when(F.col("old_hash").isNull(), "added")
+        F.when(F.col("old").isNull(), "added")
         .when(F.col("old.movement_type") != F.col("movement_type"), "relabelled")
         .otherwise("updated")
     )
-    return both.where(~F.struct(*SILVER_COLUMNS).eqNullSafe(F.col("old"))).select(
+    return unpacked_hash(both.where(~values.eqNullSafe(F.col("old")))).select(
         change.alias("change"), F.col("old.movement_type").alias("old_movement_type"), *SILVER_COLUMNS
     )
 

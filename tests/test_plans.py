@@ -8,10 +8,12 @@ import uuid
 from pyspark.sql import functions as F
 
 from caudal.operators import cycles, quality
+from caudal.operators.changes import ledger_changes
 from caudal.operators.normalize import dedup_latest, quarantine_rows, row_hashes
 from caudal.operators.transfers import classify_movements
 from caudal.plans.ledger import silver_ledger
-from caudal.plans.upsert import LedgerTable
+from caudal.plans.upsert import LedgerTable, silver_schema
+from caudal.plans.withdrawals import withdrawal_effects
 from caudal.sources.bronze import Bronze
 from caudal.sources.store import TableStore
 
@@ -57,3 +59,11 @@ def test_quarantine_moves_only_movements_that_may_repeat(spark, sf001):
     lines = plan.split("\n")
     moving = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line and "description" in line]
     assert moving and all(any("BroadcastHashJoin [part" in line for line in lines[i:]) for i in moving)
+
+
+def test_ledgers_are_compared_in_one_join(spark):
+    old, new = (spark.range(9).select(*(F.col("id").cast("string").cast(f.dataType).alias(f.name) for f in silver_schema(spark))) for _ in range(2))
+    for compare in (ledger_changes, withdrawal_effects):
+        plan = _plan(compare(old, new))
+        assert plan.count("Join ") == 1
+        assert "unhex(" in plan
