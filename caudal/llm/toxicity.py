@@ -209,16 +209,17 @@ def document_frequencies(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
     """In how many documents each of the sorted word hashes occurs; behind them, the number of documents."""
     shared = docs.sparkSession.sparkContext.broadcast(terms)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, found = Words(), np.zeros(len(shared.value) + 1, dtype=np.int64)
         for batch in batches:
             found[-1] += len(batch)
-            for text in batch["text"]:
-                at = places(words.counts(text)[0], shared.value)
+            # one text at a time: as strings, a batch takes up to four times its bytes
+            for text in batch.column("text"):
+                at = places(words.counts(text.as_py())[0], shared.value)
                 found[at[at >= 0]] += 1
-        yield pd.DataFrame({"term": np.flatnonzero(found), "n": found[found > 0]})
+        yield pa.RecordBatch.from_pydict({"term": np.flatnonzero(found).astype(np.int32), "n": found[found > 0]})
 
-    counts = docs.select("text").mapInPandas(count, "term int, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    counts = docs.select("text").mapInArrow(count, "term int, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     found = np.zeros(len(terms) + 1)
     found[counts["term"].to_numpy()] = counts["n"].to_numpy()
     return found

@@ -131,6 +131,14 @@ def test_toxicity_learns_from_examples(spark):
     assert {r.score for r in toxicity.score(docs, toxicity.fit(docs, labels.limit(0))).collect()} == {0.0}
 
 
+def test_word_frequencies_count_each_document_once(spark):
+    docs = spark.createDataFrame([("one two one",), ("One \u4e8c",), (None,), ("",)], "text string")
+    terms = np.sort(toxicity.Words().counts("one two three \u4e8c")[0])
+    found = toxicity.document_frequencies(docs, terms)
+    at = {word: found[toxicity.places(toxicity.Words().counts(word)[0], terms)][0] for word in ("one", "two", "three", "\u4e8c")}
+    assert at == {"one": 2, "two": 1, "three": 0, "\u4e8c": 1} and found[-1] == 4
+
+
 def test_toxicity_learns_from_few_labels(spark):
     # Made-up words stand for insults here; each is in three examples only.
     insults = ["grumbo", "flarn", "snock"]
