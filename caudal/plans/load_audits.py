@@ -23,7 +23,7 @@ from caudal.operators.normalize import row_hashes
 from caudal.operators.transfers import TRANSFER_WINDOW_DAYS, transfer_key_pairs
 from caudal.plans.upsert import PARTITION_COLUMNS, LedgerTable
 from caudal.sources.bronze import Bronze
-from caudal.sources.store import TableStore
+from caudal.sources.store import COMPRESSION, TableStore
 
 #: Labels of builds that hold a finished audit, and of those that name the months of a load.
 AUDITS, BEGUN = "load_audits", "load_audits_begun"
@@ -68,8 +68,11 @@ class AuditedLayers:
 
     def _write_facts(self, parts: DataFrame) -> None:
         ledger = self.ledger.read().withColumn("txn_year", year_text("transaction_date")).join(F.broadcast(parts), PARTITION_COLUMNS, "left_semi")
-        facts = marts.fact_transactions(ledger).withColumn("txn_year", year_text("transaction_date")).repartitionByRange(*PARTITION_COLUMNS, "row_hash")
-        facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS).parquet(self.store.path("gold", "fact_transactions"))
+        # the ledger's files hold one bank and year each, so its rows needn't move to be written by bank and year
+        facts = marts.fact_transactions(ledger).withColumn("txn_year", year_text("transaction_date"))
+        facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", COMPRESSION).partitionBy(*PARTITION_COLUMNS).parquet(
+            self.store.path("gold", "fact_transactions")
+        )
 
     def load(self, bronze: Bronze) -> DataFrame:
         """Merge the bronze rows of a load into all layers and audit what it touched."""

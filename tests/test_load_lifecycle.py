@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import defaultdict
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from caudal.operators import marts
 from caudal.operators import quality as qa
 from caudal.operators.cycles import term_cycles
 from caudal.operators.income_profiles import income_periods, monthly_income_profiles
-from caudal.operators.normalize import row_hashes
+from caudal.operators.normalize import HASHED_COLUMNS, row_hashes
 from caudal.operators.revisions import cashflow_revisions
 from caudal.plans import full_load, jobs
 from caudal.plans.layers import live_release
 from caudal.plans.ledger import Layers, silver_ledger
 from caudal.plans.load_audits import AuditedLayers
+from caudal.plans.upsert import silver_schema
 from caudal.plans.withdrawals import ledger_without
 from caudal.sources.bronze import Bronze, read_table
 from caudal.sources.store import TableStore
@@ -96,6 +99,21 @@ def test_audit_rereads_only_touched_months(spark, scratch, bronze, monkeypatch):
     assert not audit.where("not rechecked").isEmpty()
 
 
+def test_audited_facts_are_written_where_they_are_read(spark, scratch):
+    day = dt.date(2023, 12, 30)
+    made = [("itau", day + dt.timedelta(days=i % 4), f"made up {i}", Decimal(i + 1), f"{i:032x}") for i in range(40)]
+    rows = spark.createDataFrame(made, "bank_code string, transaction_date date, description string, debit_amount decimal(18,6), row_hash string")
+    rows = rows.select(*(F.col(c) if c in rows.columns else F.lit(None).cast(silver_schema(spark)[c].dataType).alias(c) for c in HASHED_COLUMNS))
+    layers = AuditedLayers(TableStore(spark, f"{scratch}/audited_facts"))
+    shuffles = spark.sparkContext._jsc.sc().newShuffleId
+    parts = layers.ledger.upsert(rows)
+    before = shuffles()
+    layers._write_facts(parts)
+    assert shuffles() == before + 1  # none but the one asked for here
+    facts = layers.store.read("gold", "fact_transactions", marts.FACT_COLUMNS)
+    assert same(facts, marts.fact_transactions(layers.ledger.read()).select(*marts.FACT_COLUMNS)) and facts.count() == 40
+
+
 def test_full_load_ignores_order_and_invalid_files(spark, scratch, sf001):
     files, cells, banks = (read_table(spark, sf001, t) for t in ("statement_files", "itau_cells", "bank_reference"))
     store = TableStore(spark, f"{scratch}/full_load")
