@@ -40,7 +40,8 @@ BANDS, BAND_ROWS = 48, 7
 CIRCLE = 1 << 22
 #: Comparisons with whole buckets start once they are this few for each entry in a bucket.
 FEW, ROUNDS = 4, 6
-REMEMBERED = 1_000_000
+#: Words whose hashes a task remembers before it starts afresh.
+REMEMBERED = 200_000
 SEED = 20_240_601
 
 

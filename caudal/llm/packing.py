@@ -31,7 +31,7 @@ END_ID = 0
 #: Documents in a group, about.
 GROUP_DOCS = 4000
 #: Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 #: How the byte-level vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 

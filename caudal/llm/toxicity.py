@@ -37,7 +37,8 @@ from caudal.llm.common import read_table, stored
 EXAMPLES, COMMON, NEIGHBOURS = 20_000, 512, 15
 #: The examples have so many distinct words at most, each counted once per example: what the driver holds and sends out.
 WORDS = 4_000_000
-REMEMBERED = 500_000
+#: Words whose hashes a task remembers before it starts afresh; the frequent ones are soon back.
+REMEMBERED = 100_000
 #: Examples of one block, and blocks that each text meets first.
 BLOCK, FIRST = 16, 8
 #: Sums differ in their last digits, which must not part ties or close a block.
@@ -116,7 +117,7 @@ class Neighbours:
     def cosines(self, texts: list[str | None]) -> np.ndarray:
         """Cosine of each text with each example, or 0 for examples in blocks that can't hold one of its nearest."""
         queries = np.zeros((len(texts), COMMON), dtype=np.float32)
-        rare = []
+        found = np.zeros((len(texts), len(self.common) * BLOCK), dtype=np.float32)
         for row, text in enumerate(texts):
             words, counts = self.words.counts(text)
             at = places(words, self.hashes)
@@ -126,14 +127,7 @@ class Neighbours:
                 values /= np.sqrt(values @ values)
                 often = terms < COMMON
                 queries[row, terms[often]] = values[often]
-                rare.append((np.full(len(terms) - often.sum(), row), terms[~often], values[~often]))
-        found = np.zeros((len(texts), len(self.common) * BLOCK), dtype=np.float32)
-        if rare:
-            rows, terms, values = map(np.concatenate, zip(*rare, strict=True))
-            sizes = self.starts[terms + 1] - self.starts[terms]
-            at = np.arange(sizes.sum()) + np.repeat(self.starts[terms] - np.cumsum(sizes) + sizes, sizes)
-            cells = np.repeat(rows * found.shape[1], sizes) + self.examples[at]
-            np.add.at(found.reshape(-1), cells, np.repeat(values.astype(np.float32), sizes) * self.values[at])
+                self._add_rare(found[row], terms[~often], values[~often].astype(np.float32))
         blocks = found.reshape(len(texts), -1, BLOCK)
         bounds = queries @ self.block_max + blocks.max(axis=2)
         few = min(FIRST, bounds.shape[1])
@@ -149,6 +143,12 @@ class Neighbours:
         blocks[~(first | rest)] = 0
         return found[:, : len(self.ids)]
 
+    def _add_rare(self, found: np.ndarray, terms: np.ndarray, values: np.ndarray) -> None:
+        """Adds the share of one text's rarer terms. The postings of many texts at once would take more memory than the index."""
+        sizes = self.starts[terms + 1] - self.starts[terms]
+        at = np.arange(sizes.sum()) + np.repeat(self.starts[terms] - np.cumsum(sizes) + sizes, sizes)
+        np.add.at(found, self.examples[at], np.repeat(values, sizes) * self.values[at])
+
     def _add_common(self, found: np.ndarray, queries: np.ndarray, wanted: np.ndarray) -> None:
         """Adds the common terms' share to the ``wanted`` (text, block) cells of ``found``."""
         for block in np.flatnonzero(wanted.any(axis=0)):
@@ -261,9 +261,14 @@ def score(docs: DataFrame, model: Neighbours, keep: tuple[str, ...] = ("doc_id",
     """The kept columns with ``score``, and the nearest examples and their cosines as evidence."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("score double, examples array<bigint>, cosines array<double>")
-    def near(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(shared.value.score(texts.tolist()), columns=["score", "examples", "cosines"])
+    @F.arrow_udf("score double, examples array<bigint>, cosines array<double>")
+    def near(texts: pa.Array) -> pa.Array:
+        # a few texts at a time: as strings, a batch would be in memory twice
+        some = (texts.slice(at, TOGETHER).to_pylist() for at in range(0, len(texts), TOGETHER))
+        found = [row for part in some for row in shared.value.score(part)]
+        columns = zip(*found, strict=True) if found else ([], [], [])
+        kinds = {"score": pa.float64(), "examples": pa.list_(pa.int64()), "cosines": pa.list_(pa.float64())}
+        return pa.StructArray.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds.values(), strict=True)], names=list(kinds))
 
     return docs.select(*keep, near("text").alias("near")).select(*keep, "near.*")
 

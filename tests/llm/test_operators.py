@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 import uuid
 
 import numpy as np
@@ -150,6 +151,20 @@ def test_toxicity_learns_from_few_labels(spark):
     assert all(found[i].score < 0.5 for i in range(9, 60)) and found[200].examples[0] == 7
 
 
+def test_scoring_takes_little_memory_beside_the_index():
+    terms, examples, holders = 1000, 2000, 200
+    text = " ".join(f"w{i}" for i in range(terms))
+    term = np.repeat(np.arange(terms), holders)
+    postings = (term, (7 * term + 10 * np.tile(np.arange(holders), terms)) % examples, np.ones(len(term), dtype=np.int64))
+    model = toxicity.Neighbours(toxicity.Words().counts(text)[0], np.arange(terms, dtype=np.int32), np.ones(terms), np.arange(examples), np.zeros(examples), 0.0, postings)
+    tracemalloc.start()
+    found = list(model.score([text] * toxicity.TOGETHER))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == toxicity.TOGETHER and len({str(f) for f in found}) == 1 and len(found[0][1]) == toxicity.NEIGHBOURS
+    assert peak < 30e6
+
+
 def test_neighbours_equal_brute_force_on_small_tables(spark):
     vectors = np.random.default_rng(7).normal(size=(200, 8)).tolist()
     rows = [(i, v) for i, v in enumerate(vectors)] + [(300 + i, vectors[3]) for i in range(20)] + [(400, None), (401, [0.0] * 8), (402, [float("nan")] * 8), (403, []), (None, vectors[0])]
